@@ -1,0 +1,21 @@
+"""Join helpers with an explicit size check before any broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup side, in rows, that is shipped whole to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+
+    The row count is measured (one small job over the lookup side), so the
+    broadcast never grows past the bound as the data grows. Past the bound the
+    DataFrame is returned unmarked and Spark plans a shuffled join, where
+    adaptive execution can still split skewed keys.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
