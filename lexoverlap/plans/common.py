@@ -70,7 +70,7 @@ def write_top_common_words(spark: SparkSession, tables_dir: str, out_path: str,
 
 COMMON_AB = r"""common AS (
   SELECT word, least(count(*) FILTER (WHERE corpus = 1), count(*) FILTER (WHERE corpus = 2)) AS cnt
-  FROM tok WHERE corpus IN (1, 2) AND word NOT IN (SELECT word FROM stop)
+  FROM tok WHERE corpus IN (1, 2) AND NOT EXISTS (SELECT 1 FROM stop s WHERE s.word = tok.word)
   GROUP BY word
   HAVING count(*) FILTER (WHERE corpus = 1) > 0 AND count(*) FILTER (WHERE corpus = 2) > 0
 )"""
@@ -112,7 +112,7 @@ def match_counts(spark: SparkSession, tables_dir: str, a: int = 1, b: int = 2,
 MATCH_COUNTS_SQL = f"""WITH {LINES}, {CLINES}, {TOK}, {stop('core')}
 SELECT word, CAST(count(*) FILTER (WHERE corpus = 1) AS BIGINT) AS cnt_a,
        CAST(count(*) FILTER (WHERE corpus = 2) AS BIGINT) AS cnt_b
-FROM tok WHERE corpus IN (1, 2) AND word NOT IN (SELECT word FROM stop)
+FROM tok WHERE corpus IN (1, 2) AND NOT EXISTS (SELECT 1 FROM stop s WHERE s.word = tok.word)
 GROUP BY word
 HAVING count(*) FILTER (WHERE corpus = 1) > 0 AND count(*) FILTER (WHERE corpus = 2) > 0"""
 
@@ -130,7 +130,7 @@ def exclusive_words(spark: SparkSession, tables_dir: str, a: int = 1, b: int = 2
 
 EXCLUSIVE_WORDS_SQL = f"""WITH {LINES}, {CLINES}, {TOK}, {stop('core')}
 SELECT word, CAST(count(*) FILTER (WHERE corpus = 1) AS BIGINT) AS cnt
-FROM tok WHERE corpus IN (1, 2) AND word NOT IN (SELECT word FROM stop)
+FROM tok WHERE corpus IN (1, 2) AND NOT EXISTS (SELECT 1 FROM stop s WHERE s.word = tok.word)
 GROUP BY word
 HAVING count(*) FILTER (WHERE corpus = 1) > 0 AND count(*) FILTER (WHERE corpus = 2) = 0"""
 
@@ -147,7 +147,7 @@ def word_presence(spark: SparkSession, tables_dir: str, stoplist: str = "core")
 
 WORD_PRESENCE_SQL = f"""WITH {LINES}, {CLINES}, {TOK}, {stop('core')},
 wc AS (SELECT corpus, word, count(*) AS cnt FROM tok
-       WHERE word NOT IN (SELECT word FROM stop) GROUP BY corpus, word)
+       WHERE NOT EXISTS (SELECT 1 FROM stop s WHERE s.word = tok.word) GROUP BY corpus, word)
 SELECT word, CAST(min(cnt) AS BIGINT) AS min_cnt, CAST(count(*) AS INTEGER) AS n_corpora,
        CAST(sum(cnt) AS BIGINT) AS total_cnt
 FROM wc GROUP BY word"""
@@ -184,7 +184,7 @@ def top_words_per_corpus(spark: SparkSession, tables_dir: str, stoplist: str = "
 
 TOP_WORDS_PER_CORPUS_SQL = f"""WITH {LINES}, {CLINES}, {TOK}, {stop('core')},
 wc AS (SELECT corpus, word, count(*) AS cnt FROM tok
-       WHERE word NOT IN (SELECT word FROM stop) GROUP BY corpus, word)
+       WHERE NOT EXISTS (SELECT 1 FROM stop s WHERE s.word = tok.word) GROUP BY corpus, word)
 SELECT corpus, CAST(row_number() OVER (PARTITION BY corpus ORDER BY cnt DESC, word) AS INTEGER) AS pos,
        CAST(cnt AS BIGINT) AS cnt, word
 FROM wc QUALIFY pos <= 20"""
@@ -206,7 +206,7 @@ COMMON_WORDS_ALL_CORPORA_SQL = f"""WITH {LINES}, {CLINES}, {TOK}, {stop('core')}
 c AS (
   SELECT word, count(*) FILTER (WHERE corpus = 1) AS c1, count(*) FILTER (WHERE corpus = 2) AS c2,
          count(*) FILTER (WHERE corpus = 3) AS c3, count(*) FILTER (WHERE corpus = 4) AS c4
-  FROM tok WHERE word NOT IN (SELECT word FROM stop) GROUP BY word),
+  FROM tok WHERE NOT EXISTS (SELECT 1 FROM stop s WHERE s.word = tok.word) GROUP BY word),
 common AS (SELECT word, least(c1, c2, c3, c4) AS cnt FROM c WHERE c1 > 0 AND c2 > 0 AND c3 > 0 AND c4 > 0)
 SELECT CAST(row_number() OVER (ORDER BY cnt DESC, word) AS INTEGER) AS pos,
        CAST(cnt AS BIGINT) AS cnt, word
@@ -248,7 +248,7 @@ def corpus_pair_overlap(spark: SparkSession, tables_dir: str, stoplist: str = "c
 
 CORPUS_PAIR_OVERLAP_SQL = f"""WITH {LINES}, {CLINES}, {TOK}, {stop('core')},
 wc AS (SELECT corpus, word, count(*) AS cnt FROM tok
-       WHERE word NOT IN (SELECT word FROM stop) GROUP BY corpus, word),
+       WHERE NOT EXISTS (SELECT 1 FROM stop s WHERE s.word = tok.word) GROUP BY corpus, word),
 tot AS (SELECT corpus, sum(cnt) AS tokens FROM wc GROUP BY corpus),
 sh AS (
   SELECT x.corpus AS corpus_a, y.corpus AS corpus_b, count(*) AS common_words,
@@ -326,7 +326,7 @@ def top_common_words_per_language(spark: SparkSession, tables_dir: str, a: int =
 TOP_COMMON_WORDS_PER_LANGUAGE_SQL = f"""WITH {LINES}, {CLINES}, {TOK}, {stop('core')},
 common AS (
   SELECT lang, word, least(count(*) FILTER (WHERE corpus = 1), count(*) FILTER (WHERE corpus = 2)) AS cnt
-  FROM tok WHERE corpus IN (1, 2) AND lang IS NOT NULL AND word NOT IN (SELECT word FROM stop)
+  FROM tok WHERE corpus IN (1, 2) AND lang IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stop s WHERE s.word = tok.word)
   GROUP BY lang, word
   HAVING count(*) FILTER (WHERE corpus = 1) > 0 AND count(*) FILTER (WHERE corpus = 2) > 0)
 SELECT lang, CAST(row_number() OVER (PARTITION BY lang ORDER BY cnt DESC, word) AS INTEGER) AS pos,

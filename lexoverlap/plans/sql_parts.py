@@ -30,7 +30,7 @@ TOK = r"""tok AS (
 
 def stop(list_name: str, name: str = "stop") -> str:
     """Distinct entries of one stopword list."""
-    return rf"""{name} AS (
+    return rf"""{name} AS MATERIALIZED (
   SELECT DISTINCT w AS word FROM (
     SELECT unnest(string_split(line, ',')) AS w FROM stopword_lines
     WHERE list_name = '{list_name}' AND line IS NOT NULL) WHERE w <> ''

@@ -13,7 +13,7 @@ TABLES = ["corpus_files", "corpus_lines", "stopword_lines", "stored_counts", "ra
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+        con.execute(f"CREATE TABLE {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con
 
 
