@@ -11,7 +11,7 @@ import pytest
 
 from tests.oracle import assert_matches, duck
 
-MODULES = ["common", "lines"]
+MODULES = ["common", "lines", "corpus_stats"]
 
 
 def _jobs():
