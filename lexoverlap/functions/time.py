@@ -29,3 +29,15 @@ def day_start(day: str | Column) -> Column:
     """Timestamp of UTC midnight at the start of a date."""
     days = F.unix_date(_col(day)).cast("long")
     return F.timestamp_micros(days * F.lit(MICROS_PER_DAY))
+
+
+def instant(iso: str) -> Column:
+    """A timestamp literal from an ISO-8601 string; a string without zone is taken as UTC."""
+    import datetime as _dt
+
+    t = _dt.datetime.fromisoformat(iso.replace("Z", "+00:00"))
+    if t.tzinfo is None:
+        t = t.replace(tzinfo=_dt.timezone.utc)
+    epoch = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
+    micros = (t - epoch) // _dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))

@@ -11,7 +11,7 @@ import pytest
 
 from tests.oracle import assert_matches, duck
 
-MODULES = ["common", "lines", "corpus_stats"]
+MODULES = ["common", "lines", "corpus_stats", "stopwords", "files", "stored"]
 
 
 def _jobs():
