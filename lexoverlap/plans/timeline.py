@@ -17,12 +17,13 @@ from lexoverlap.functions.text import token_count
 from lexoverlap.functions.time import day_start, utc_day, utc_hour
 from lexoverlap.operators import counts as C
 from lexoverlap.operators import ranking as R
-from lexoverlap.operators.lines import unique_lines
+from lexoverlap.operators.lines import attach_corpus, unique_lines
 from lexoverlap.operators.stopwords import remove_stopwords, stopword_set
 from lexoverlap.operators.tokens import tokenize
 from lexoverlap.plans import inputs
 from lexoverlap.plans.common import check_pair, kept_tokens
 from lexoverlap.plans.sql_parts import CLINES, LINES, TOK, stop, utc_day as sql_day, utc_ts
+from lexoverlap.session import run_dir
 
 MICROS = 1_000_000
 
@@ -255,3 +256,43 @@ s AS (SELECT file_id, written_at, sum(nw) OVER (PARTITION BY file_id ORDER BY wr
 SELECT file_id, {utc_ts('min(written_at)')} AS session_start, {utc_ts('max(written_at)')} AS session_end,
        CAST(count(*) AS BIGINT) AS lines
 FROM s GROUP BY file_id, sid"""
+
+
+# --- daily_word_counts_late_cutoff ----------------------------------------------------------
+
+CLOSE_AFTER_DAY_END = 48 * 3600 * MICROS
+DAY = 24 * 3600 * MICROS
+
+
+def on_time(line_rows: DataFrame) -> DataFrame:
+    """Boolean column: the line arrived at most 48 hours after the end of its UTC day."""
+    close = F.unix_micros(day_start(utc_day("written_at"))) + F.lit(DAY + CLOSE_AFTER_DAY_END)
+    return F.unix_micros("ingested_at") <= close
+
+
+def daily_word_counts_late_cutoff(spark: SparkSession, tables_dir: str,
+                                  out_dir: str | None = None) -> DataFrame:
+    """Word counts per UTC day and corpus over lines that arrived before their day closed.
+
+    A day closes 48 hours after it ends; a line whose first delivery comes
+    later is written to the ``too_late`` side table instead of being counted.
+    The streaming form of this job is ``lexoverlap.streaming.daily``.
+    """
+    firsts = unique_lines(inputs.lines(spark, tables_dir))
+    flagged = firsts.withColumn("_on_time", on_time(firsts))
+    out = out_dir or run_dir(spark, "daily_word_counts_late_cutoff")
+    (flagged.where(~F.col("_on_time"))
+     .select("line_id", "file_id", utc_day("written_at").alias("day"), "written_at", "ingested_at")
+     .write.mode("overwrite").parquet(f"{out}/too_late"))
+    counted = attach_corpus(flagged.where(F.col("_on_time")), inputs.files(spark, tables_dir))
+    toks = tokenize(counted.select(utc_day("written_at").alias("day"), "corpus", "text"),
+                    keep=["day", "corpus"])
+    return toks.groupBy("day", "corpus", "word").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+DAILY_WORD_COUNTS_LATE_CUTOFF_SQL = f"""WITH {LINES}, {CLINES},
+ot AS (SELECT * FROM clines WHERE epoch_us(ingested_at) <=
+         epoch_us(CAST({sql_day('written_at')} AS TIMESTAMP)) + 259200000000),
+t AS (SELECT {sql_day('written_at')} AS day, corpus,
+             unnest(regexp_extract_all(text, '[^ \\t\\n\\r\\f]+')) AS word FROM ot)
+SELECT day, corpus, word, CAST(count(*) AS BIGINT) AS cnt FROM t GROUP BY day, corpus, word"""
