@@ -164,9 +164,9 @@ def approx_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- top_common_bigrams ------------------------------------------------------------------
 
-def bigrams(text: str) -> "F.Column":
-    """Array of ``first second`` pairs of consecutive tokens of one line."""
-    t = tokens(text)
+def bigrams(toks: str) -> "F.Column":
+    """Array of ``first second`` pairs of consecutive entries of a token array column."""
+    t = F.col(toks)
     return F.transform(F.slice(t, 1, F.greatest(F.size(t) - 1, F.lit(0))),
                        lambda w, i: F.concat(w, F.lit(" "), F.element_at(t, i + 2)))
 
@@ -177,7 +177,8 @@ def top_common_bigrams(spark: SparkSession, tables_dir: str, a: int = 1, b: int
     R.check_k(k)
     check_pair(a, b)
     lines = counted_lines(inputs.lines(spark, tables_dir), inputs.files(spark, tables_dir), [a, b])
-    pairs = lines.select("corpus", F.explode(bigrams("text")).alias("bigram"))
+    toks = lines.select("corpus", tokens("text").alias("toks"))
+    pairs = toks.select("corpus", F.explode(bigrams("toks")).alias("bigram"))
     common = C.common_words(pairs, [a, b], word="bigram")
     return R.top_k(common, k, R.count_order("cnt", "bigram")).select("pos", "cnt", "bigram")
 
