@@ -15,11 +15,12 @@ from lexoverlap.functions.text import token_count, tokens
 from lexoverlap.functions.time import utc_day
 from lexoverlap.operators import counts as C
 from lexoverlap.operators import ranking as R
+from lexoverlap.operators.heavy_hitters import capacity_for, frequent_words
 from lexoverlap.operators.lines import classify_lines, counted_lines
 from lexoverlap.operators.stopwords import remove_stopwords, stopword_entries, stopword_set
 from lexoverlap.operators.tokens import tokenize
 from lexoverlap.plans import inputs
-from lexoverlap.plans.common import check_pair, list_names
+from lexoverlap.plans.common import check_pair, kept_tokens, list_names
 from lexoverlap.plans.sql_parts import CLINES, LINES, TOK, stop, utc_day as sql_day, utc_ts
 from lexoverlap.session import run_dir
 from lexoverlap.sources.files import read_counts, write_counts
@@ -162,6 +163,37 @@ def approx_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
         .cast("double").alias("q"), F.col("cnt").cast("long"))
 
 
+# --- approx_top_common_words -----------------------------------------------------------
+
+def approx_top_common_words(spark: SparkSession, tables_dir: str, a: int = 1, b: int = 2,
+                            stoplist: str = "core", k: int = 20, eps: float = 0.0005) -> DataFrame:
+    """``pos, est_cnt, word``: top k common words estimated from bounded frequent-word summaries.
+
+    Each corpus is summarised with Misra-Gries counters sized so that its
+    estimates fall short by at most ``eps * N``, ``N`` being the number of
+    kept tokens of the smaller corpus; ``est_cnt`` is the smaller of the two
+    estimates and so lies within ``eps * N`` of the true common count. Every
+    word whose true count beats the true k-th count by more than
+    ``2 * eps * N`` is returned. A first pass counts the kept tokens of each
+    corpus (two numbers reach the driver) to size the summaries.
+    """
+    R.check_k(k)
+    check_pair(a, b)
+    kept = kept_tokens(inputs.lines(spark, tables_dir), inputs.files(spark, tables_dir),
+                       inputs.stop_lines(spark, tables_dir), stoplist, [a, b])
+    sizes = {r["corpus"]: r["n"] for r in
+             kept.groupBy("corpus").agg(F.count(F.lit(1)).alias("n")).collect()}
+    n_min = min(sizes.get(a, 0), sizes.get(b, 0))
+    max_error = eps * n_min if n_min else 1.0
+    capacity = {c: capacity_for(sizes.get(c, 0), max_error) for c in (a, b)}
+    est = frequent_words(kept, "corpus", capacity)
+    common = (est.where(F.col("corpus") == a).select("word", F.col("est").alias("_ea"))
+              .join(est.where(F.col("corpus") == b).select("word", F.col("est").alias("_eb")), "word")
+              .select("word", F.least("_ea", "_eb").alias("est_cnt")))
+    ranked = R.top_k(common, k, R.count_order("est_cnt"))
+    return ranked.select("pos", F.col("est_cnt").cast("long"), "word")
+
+
 # --- top_common_bigrams ------------------------------------------------------------------
 
 def bigrams(toks: str) -> "F.Column":
