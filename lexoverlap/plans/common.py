@@ -13,7 +13,7 @@ a DataFrame; the ``*_of`` variants take DataFrames instead of a folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexoverlap.operators import counts as C
@@ -170,6 +170,54 @@ SELECT CAST(rank() OVER (ORDER BY cnt DESC) AS INTEGER) AS rnk, CAST(cnt AS BIGI
 FROM common QUALIFY rnk <= 20"""
 
 
+# --- top_common_words_k_sweep --------------------------------------------------
+
+K_SWEEP = (1, 5, 10, 20, 50, 100)
+
+
+def top_common_words_k_sweep(spark: SparkSession, tables_dir: str, a: int = 1, b: int = 2,
+                             stoplist: str = "core", ks: tuple[int, ...] = K_SWEEP) -> DataFrame:
+    """``k, cutoff_cnt, tie_size, with_ties``: how the top-k cut falls for several k.
+
+    The common words are counted once. For each k, ``cutoff_cnt`` is the
+    count of the k-th word in ranking order (of the last word when fewer
+    than k words are common), ``tie_size`` the number of words with exactly
+    that count, and ``with_ties`` the number of words with at least that
+    count, i.e. the size of the top k when the tie at the cut is kept whole.
+    Only the largest ``max(ks)`` distinct counts are ever ranked, so the
+    ranking step handles at most ``max(ks)`` rows however large the corpora.
+    """
+    for k in ks:
+        R.check_k(k)
+    check_pair(a, b)
+    kept = kept_tokens(inputs.lines(spark, tables_dir), inputs.files(spark, tables_dir),
+                       inputs.stop_lines(spark, tables_dir), stoplist, [a, b])
+    per_cnt = C.common_words(kept, [a, b]).groupBy("cnt").agg(F.count(F.lit(1)).alias("tie_size"))
+    top = per_cnt.orderBy(F.desc("cnt")).limit(max(ks))
+    upto = Window.orderBy(F.desc("cnt")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = Window.orderBy(F.desc("cnt")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # At most max(ks) rows: one per distinct count among the best ones.
+    steps = top.select("cnt", "tie_size", F.sum("tie_size").over(upto).alias("with_ties"),
+                       F.min("cnt").over(last).alias("_lowest"))
+    wanted = spark.createDataFrame([(k,) for k in sorted(set(ks))], "k int")
+    covers = ((F.col("with_ties") - F.col("tie_size") < F.col("k"))
+              & ((F.col("k") <= F.col("with_ties")) | (F.col("cnt") == F.col("_lowest"))))
+    return (F.broadcast(wanted).join(steps, covers)
+            .select("k", F.col("cnt").cast("long").alias("cutoff_cnt"),
+                    F.col("tie_size").cast("long"), F.col("with_ties").cast("long")))
+
+
+TOP_COMMON_WORDS_K_SWEEP_SQL = f"""WITH {LINES}, {CLINES}, {TOK}, {stop('core')}, {COMMON_AB},
+ks AS (SELECT unnest([1, 5, 10, 20, 50, 100]) AS k),
+r AS (SELECT cnt, row_number() OVER (ORDER BY cnt DESC, word) AS pos FROM common),
+n AS (SELECT count(*) AS n FROM common),
+cut AS (SELECT ks.k, r.cnt AS cutoff FROM ks CROSS JOIN n JOIN r ON r.pos = least(ks.k, n.n))
+SELECT CAST(k AS INTEGER) AS k, CAST(cutoff AS BIGINT) AS cutoff_cnt,
+       CAST((SELECT count(*) FROM common c WHERE c.cnt = cut.cutoff) AS BIGINT) AS tie_size,
+       CAST((SELECT count(*) FROM common c WHERE c.cnt >= cut.cutoff) AS BIGINT) AS with_ties
+FROM cut"""
+
+
 # --- top_words_per_corpus ------------------------------------------------------
 
 def top_words_per_corpus(spark: SparkSession, tables_dir: str, stoplist: str = "core",
