@@ -120,3 +120,32 @@ def test_stopword_file_reader_keeps_raw_lines(spark, scratch):
         fh.write("the\n a,b,\n\nThe\n")
     got = io.read_stopword_file(spark, path).orderBy("line_no").collect()
     assert [r["line"] for r in got] == ["the", " a,b,", "", "The"]
+
+
+def _brute_sweep(a_rows, b_rows, ks):
+    from collections import Counter
+    ca = Counter(w for t in a_rows for w in t.split())
+    cb = Counter(w for t in b_rows for w in t.split())
+    common = sorted(((min(ca[w], cb[w]), w) for w in ca if w in cb), key=lambda x: (-x[0], x[1]))
+    out = []
+    for k in ks:
+        if not common:
+            continue
+        cut = common[min(k, len(common)) - 1][0]
+        out.append((k, cut, sum(c == cut for c, _ in common), sum(c >= cut for c, _ in common)))
+    return out
+
+
+@pytest.mark.parametrize("a,b", [
+    (["a a a b b c d e"], ["a a a b b c d e f"]),          # ties at 1, fewer words than k
+    (["x y z"], ["x y z"]),                                 # one tie holds every word
+    (["p p q"], ["r s"]),                                   # nothing in common
+])
+def test_k_sweep_equals_brute_force(spark, scratch, a, b):
+    from lexoverlap.plans.common import top_common_words_k_sweep
+    lines, files, stops = _tables(spark, a, b, [])
+    for name, df in (("corpus_lines", lines), ("corpus_files", files), ("stopword_lines", stops)):
+        df.write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    ks = (1, 2, 3, 5, 100)
+    got = [tuple(r) for r in top_common_words_k_sweep(spark, scratch, ks=ks).orderBy("k").collect()]
+    assert got == _brute_sweep(a, b, ks)
