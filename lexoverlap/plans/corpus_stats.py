@@ -16,7 +16,7 @@ from lexoverlap.functions.time import utc_day
 from lexoverlap.operators import counts as C
 from lexoverlap.operators import ranking as R
 from lexoverlap.operators.heavy_hitters import capacity_for, frequent_words
-from lexoverlap.operators.lines import classify_lines, counted_lines
+from lexoverlap.operators.lines import attach_corpus, classify_lines, counted_lines, unique_lines
 from lexoverlap.operators.stopwords import remove_stopwords, stopword_entries, stopword_set
 from lexoverlap.operators.tokens import tokenize
 from lexoverlap.plans import inputs
@@ -56,6 +56,66 @@ CORPUS_WORD_COUNTS_SQL = f"""WITH {LINES}, {CLINES}, {TOK}
 SELECT corpus, word, CAST(count(*) AS BIGINT) AS cnt FROM tok GROUP BY corpus, word"""
 
 
+# --- corpus_word_counts_incremental -------------------------------------------------------
+
+def count_lines_until(spark: SparkSession, lines: DataFrame, files: DataFrame, until,
+                      state_dir: str) -> DataFrame:
+    """Count the lines ingested up to ``until`` and store the counting state.
+
+    The state is ``counts`` (as written by ``write_counts``) and ``seen``, the
+    line_ids already counted or ruled out. Lines without an ingestion time are
+    treated as ingested before ``until``; a line's earliest copy decides.
+    """
+    early = lines.where(F.col("ingested_at").isNull() | (F.col("ingested_at") <= F.lit(until)))
+    firsts = unique_lines(early)
+    firsts.select("line_id").write.mode("overwrite").parquet(f"{state_dir}/seen")
+    toks = tokenize(attach_corpus(firsts, files), keep=["corpus"])
+    write_counts(C.word_count(toks), f"{state_dir}/counts", mode="overwrite")
+    return read_counts(spark, f"{state_dir}/counts")
+
+
+def fold_new_lines(spark: SparkSession, lines: DataFrame, files: DataFrame, after,
+                   state_dir: str, new_state_dir: str) -> DataFrame:
+    """Add the lines ingested after ``after`` to the stored counts without recounting.
+
+    Lines whose line_id the stored state has already seen are redeliveries
+    and are skipped; the others count once, by their earliest new copy. The
+    merged counts and the grown ``seen`` set are written to
+    ``new_state_dir``, so the next batch folds into that state.
+    """
+    seen = spark.read.parquet(f"{state_dir}/seen")
+    late = lines.where(F.col("ingested_at") > F.lit(after))
+    fresh = unique_lines(late).alias("n").join(
+        seen.alias("s"), F.col("n.line_id").eqNullSafe(F.col("s.line_id")), "left_anti")
+    (seen.unionByName(fresh.select("line_id"))
+     .write.mode("overwrite").parquet(f"{new_state_dir}/seen"))
+    added = C.word_count(tokenize(attach_corpus(fresh, files), keep=["corpus"]))
+    merged = (read_counts(spark, f"{state_dir}/counts").unionByName(added.select("corpus", "word", "cnt"))
+              .groupBy("corpus", "word").agg(F.sum("cnt").alias("cnt")))
+    write_counts(merged, f"{new_state_dir}/counts", mode="overwrite")
+    return read_counts(spark, f"{new_state_dir}/counts")
+
+
+def corpus_word_counts_incremental(spark: SparkSession, tables_dir: str,
+                                   out_dir: str | None = None) -> DataFrame:
+    """Per-corpus word counts built in two ingestion batches; equal to a full recount.
+
+    The lines are split at the approximate median ingestion time: the first
+    batch is counted and stored, then the second is folded into the stored
+    state. The median is one small aggregate over the ingestion times.
+    """
+    lines = inputs.lines(spark, tables_dir)
+    files = inputs.files(spark, tables_dir)
+    cut = lines.agg(F.percentile_approx(F.unix_micros("ingested_at"), 0.5).alias("m")).first()["m"]
+    until = F.timestamp_micros(F.lit(cut if cut is not None else 0))
+    out = out_dir or run_dir(spark, "corpus_word_counts_incremental")
+    count_lines_until(spark, lines, files, until, f"{out}/state0")
+    return fold_new_lines(spark, lines, files, until, f"{out}/state0", f"{out}/state1")
+
+
+CORPUS_WORD_COUNTS_INCREMENTAL_SQL = CORPUS_WORD_COUNTS_SQL
+
+
 # --- frequency_of_frequencies ---------------------------------------------------------
 
 def frequency_of_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -149,3 +149,37 @@ def test_k_sweep_equals_brute_force(spark, scratch, a, b):
     ks = (1, 2, 3, 5, 100)
     got = [tuple(r) for r in top_common_words_k_sweep(spark, scratch, ks=ks).orderBy("k").collect()]
     assert got == _brute_sweep(a, b, ks)
+
+
+def test_incremental_counts_equal_full_recount(spark, scratch):
+    from lexoverlap.operators import counts as C
+    from lexoverlap.operators.lines import counted_lines
+    from lexoverlap.operators.tokens import tokenize
+    from lexoverlap.plans.corpus_stats import count_lines_until, fold_new_lines
+    from pyspark.sql import functions as F
+    day = dt.timedelta(days=1)
+    lines = [
+        (1, 1, 1, "a b", T0, T0),                     # early
+        (1, 1, 1, "a b", T0, T0 + 3 * day),           # its redelivery after the cut
+        (2, 2, 1, "b c", T0, T0 + 3 * day),           # late only
+        (3, 2, 2, "c c", T0, None),                   # no ingestion time
+        (4, 77, 1, "x", T0, T0),                      # first copy in an unknown file
+        (4, 1, 2, "x", T0, T0 + 3 * day),             # later copy in a known file
+        (5, 1, 3, "early copy", T0, T0 + 2 * day),    # copies differ in text
+        (5, 1, 3, "late copy", T0, T0 + 4 * day),
+        (None, 1, 4, "n1", T0, T0),                   # null line_ids form one line
+        (None, 1, 5, "n2", T0, T0 + 3 * day),
+        (6, 2, 3, None, T0, T0 + 5 * day),            # null text
+    ]
+    files = [(1, 1, "a.txt", "en", T0), (2, 2, "b.txt", "en", T0)]
+    ldf = spark.createDataFrame(lines, CORPUS_LINES)
+    fdf = spark.createDataFrame(files, CORPUS_FILES)
+    full = {tuple(r) for r in C.word_count(tokenize(counted_lines(ldf, fdf), keep=["corpus"]))
+            .select("corpus", "word", "cnt").collect()}
+    for cut in (T0 - day, T0 + day, T0 + 2 * day, T0 + 10 * day):
+        until = F.lit(cut)
+        s0, s1 = os.path.join(scratch, f"{cut:%d}", "s0"), os.path.join(scratch, f"{cut:%d}", "s1")
+        count_lines_until(spark, ldf, fdf, until, s0)
+        got = {tuple(r) for r in fold_new_lines(spark, ldf, fdf, until, s0, s1)
+               .select("corpus", "word", "cnt").collect()}
+        assert got == full, cut
