@@ -61,30 +61,31 @@ def similar_pairs(counts: DataFrame, t: float, item: str = "file_id") -> DataFra
     return out.where(F.col("sim") >= F.lit(t))
 
 
-def connected_components(edges: DataFrame, src: str, dst: str,
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """``node, component`` where component is the smallest node id linked to the node.
 
-    Min-label propagation over the edge list: each round every node takes
-    the smallest label among itself and its neighbours. Labels are
-    checkpointed every round, so lineage stays short and a lost executor only
-    costs the current round. Rounds stop when no label changes.
+    Alternating large-star and small-star steps: a node hands its smallest
+    neighbour first to its larger neighbours, then to its smaller ones. Paths
+    shorten by a factor each round, so the number of rounds grows with the
+    logarithm of the longest path, and the edge list never grows. Each round is
+    checkpointed, so lineage stays short and a lost executor costs one round.
     """
     shared_dir(edges.sparkSession)
-    both = (edges.select(F.col(src).alias("node"), F.col(dst).alias("nbr"))
-            .unionByName(edges.select(F.col(dst).alias("node"), F.col(src).alias("nbr")))
-            .distinct().checkpoint(eager=True))
-    labels = both.groupBy("node").agg(F.least(F.min("nbr"), F.first("node")).alias("label"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        spread = (both.join(labels.withColumnRenamed("node", "nbr"), "nbr")
-                  .select("node", F.col("label").alias("cand")))
-        new = (labels.join(spread.groupBy("node").agg(F.min("cand").alias("cand")), "node", "left")
-               .select("node", F.least("label", F.coalesce("cand", "label")).alias("label"))
-               .checkpoint(eager=True))
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).na.drop()
+    links = (pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+             .distinct().checkpoint())
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        large = (both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+                 .distinct())
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        links = (large.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+                 .union(lowest).distinct().checkpoint())
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if now == before:
+            break
+        before = now
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("a")).distinct()
+    return nodes.join(links, "a", "left").select(F.col("a").alias("node"), F.coalesce("b", "a").alias("component"))
