@@ -17,15 +17,16 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 from tokenizers import Tokenizer, pre_tokenizers
 
-from lexoverlap.llm.common import read, slices, tokenizer_file
+from lexoverlap.llm.common import ROWS_AT_ONCE, read, tokenizer_file
 
 LONG = 1024
 PART = 512
@@ -127,17 +128,23 @@ class Bpe:
         return self.whole.decode(np.frombuffer(ids, dtype="<u4").tolist(), skip_special_tokens=False)
 
 
-def encode_decode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
-    """``doc_id, ids, decoded``: each whole text as ids (little-endian 32-bit integers) and back."""
+def encode_decode(docs: DataFrame, tokenizer_json: str, keep: Iterable[str] = ()) -> DataFrame:
+    """``doc_id``, the columns ``keep``, and each whole text as ``ids`` (little-endian 32-bit integers) and ``decoded``."""
+    chosen = docs.select(F.col("doc_id").cast("long"), *keep)
+    names = chosen.columns
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = Bpe(tokenizer_json)
-        for part in slices(batches):
-            ids = [bpe.encode(t or "") for t in part["text"]]
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": pa.array(part["doc_id"], pa.int64()), "ids": pa.array(ids, pa.binary()),
-                "decoded": pa.array(map(bpe.decode, ids), pa.string())})
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary, decoded string")
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                ids = [bpe.encode(t.as_py() or "") for t in part.column("text")]
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in names), pa.array(ids, pa.binary()),
+                     pa.array(map(bpe.decode, ids), pa.string())], names=[*names, "ids", "decoded"])
+
+    return docs.select(*names, "text").withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(
+        run, chosen.schema.add("ids", BinaryType()).add("decoded", StringType()))
 
 
 def document_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
