@@ -115,9 +115,10 @@ def rising_words(spark: SparkSession, tables_dir: str, stoplist: str = "core",
     prior = (daily.select(F.explode(later).alias("day"), "word", F.col("cnt").alias("_c"))
              .groupBy("day", "word").agg(F.sum("_c").alias("_prior")))
     scored = (daily.join(prior, ["day", "word"], "left")
-              .withColumn("base", F.coalesce(F.col("_prior"), F.lit(0)).cast("double")
-                          / F.lit(float(BASE_DAYS)))
-              .withColumn("rise", F.col("cnt").cast("double") - F.col("base")))
+              .withColumn("_prior", F.coalesce("_prior", F.lit(0)))
+              .withColumn("base", F.col("_prior") / F.lit(float(BASE_DAYS)))
+              # One division of whole numbers, so that equal rises are equal doubles.
+              .withColumn("rise", (BASE_DAYS * F.col("cnt") - F.col("_prior")) / F.lit(float(BASE_DAYS))))
     top = R.top_k_per_group(scored, ["day"], k, [F.desc("rise"), F.asc("word")])
     return top.select("day", "pos", "word", "cnt", "base", "rise")
 
@@ -127,10 +128,11 @@ t AS (SELECT {sql_day('written_at')} AS day, unnest(regexp_extract_all(text, '[^
 d AS (SELECT day, word, count(*) AS cnt FROM t WHERE NOT EXISTS (SELECT 1 FROM stop s WHERE s.word = t.word)
       GROUP BY day, word),
 p AS (SELECT CAST(day + CAST(i AS INTEGER) AS DATE) AS day, word, sum(cnt) AS prior FROM d, range(1, 8) r(i) GROUP BY 1, 2),
-s AS (SELECT d.day, d.word, d.cnt, CAST(coalesce(p.prior, 0) AS DOUBLE) / 7.0 AS base FROM d
+s AS (SELECT d.day, d.word, d.cnt, coalesce(p.prior, 0) AS prior FROM d
       LEFT JOIN p ON p.day = d.day AND p.word = d.word)
-SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY cnt - base DESC, word) AS INTEGER) AS pos,
-       word, CAST(cnt AS BIGINT) AS cnt, base, CAST(cnt AS DOUBLE) - base AS rise
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY 7 * cnt - prior DESC, word) AS INTEGER) AS pos,
+       word, CAST(cnt AS BIGINT) AS cnt, CAST(prior AS DOUBLE) / 7.0 AS base,
+       CAST(7 * cnt - prior AS DOUBLE) / 7.0 AS rise
 FROM s QUALIFY pos <= 10"""
 
 
@@ -231,11 +233,19 @@ def file_write_sessions(spark: SparkSession, tables_dir: str,
     """
     lines = unique_lines(inputs.lines(spark, tables_dir).select(
         "line_id", "file_id", "line_no", "written_at", "ingested_at"))
-    us = F.unix_micros("written_at")
-    buckets = (lines.withColumn("_b", F.floor(us / F.lit(gap_micros)))
-               .groupBy("file_id", "_b")
-               .agg(F.min("written_at").alias("_first"), F.max("written_at").alias("_last"),
-                    F.count(F.lit(1)).alias("_lines")))
+    return sessions_of(writing_buckets(lines, gap_micros), gap_micros)
+
+
+def writing_buckets(lines: DataFrame, gap_micros: int = SESSION_GAP) -> DataFrame:
+    """First and last writing and number of lines for each file and gap-wide time bucket."""
+    bucket = F.floor(F.unix_micros("written_at") / F.lit(gap_micros)).alias("_b")
+    return lines.groupBy("file_id", bucket).agg(
+        F.min("written_at").alias("_first"), F.max("written_at").alias("_last"),
+        F.count(F.lit(1)).alias("_lines"))
+
+
+def sessions_of(buckets: DataFrame, gap_micros: int = SESSION_GAP) -> DataFrame:
+    """The sessions that ``writing_buckets`` rows of whole files form."""
     by_file = Window.partitionBy("file_id").orderBy("_b")
     gap = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(by_file))
     starts = buckets.withColumn("_new", F.when(gap.isNull() | (gap > gap_micros), 1).otherwise(0))
@@ -276,7 +286,7 @@ def daily_word_counts_late_cutoff(spark: SparkSession, tables_dir: str,
 
     A day closes 48 hours after it ends; a line whose first delivery comes
     later is written to the ``too_late`` side table instead of being counted.
-    The streaming form of this job is ``lexoverlap.streaming.daily``.
+    ``lexoverlap.streaming.daily`` does the same while lines keep arriving.
     """
     firsts = unique_lines(inputs.lines(spark, tables_dir))
     flagged = firsts.withColumn("_on_time", on_time(firsts))

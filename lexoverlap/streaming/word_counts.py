@@ -1,10 +1,12 @@
 """Continuously maintained word counts and top common words.
 
 Each job is a stateful streaming aggregation in update mode. Every
-micro-batch writes the keys it changed into its own ``updates/epoch=N``
-folder; a batch that is replayed after a failure rewrites the same folder,
-so the output is exactly once. The current table is the latest value of
-every key across epochs.
+micro-batch writes the keys it changed into its own folder, and every
+``COMPACT_EVERY``-th writes the whole current table, from which the following
+ones go on. A batch that is replayed after a failure rewrites the same folder,
+so the output is exactly once, and a reader needs the latest whole table and the
+few changes after it. A line counts once however late a copy arrives, because
+every ``line_id`` stays in the state.
 """
 
 from __future__ import annotations
@@ -16,41 +18,51 @@ from pyspark.sql.streaming import StreamingQuery
 from lexoverlap.operators import counts as C
 from lexoverlap.operators import ranking as R
 from lexoverlap.operators.lines import file_corpus
-from lexoverlap.operators.joins import broadcast_if_small
 from lexoverlap.operators.stopwords import remove_stopwords, stopword_set
 from lexoverlap.operators.tokens import tokenize
 from lexoverlap.plans import inputs
 from lexoverlap.plans.common import check_pair
 from lexoverlap.session import run_dir
-from lexoverlap.streaming.sources import deduplicated, line_stream
+from lexoverlap.streaming.sources import line_stream
 
 
-def _write_epoch(out_dir: str):
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/updates/epoch={epoch}")
-    return write
+COMPACT_EVERY = 20
+
+
+def latest(updates: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of each key from the last epoch that changed it."""
+    values = [c for c in updates.columns if c not in (*keys, "base", "epoch")]
+    found = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("_v"))
+    return found.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def write_epoch(batch: DataFrame, epoch: int, out_dir: str, keys: list[str]) -> None:
+    """Store the changed rows of a micro-batch, or from time to time the whole table."""
+    base = epoch - epoch % COMPACT_EVERY
+    if epoch == base > 0:
+        before = (batch.sparkSession.read.parquet(f"{out_dir}/updates")
+                  .where((F.col("base") == base - COMPACT_EVERY) & (F.col("epoch") < epoch)))
+        changed = batch.withColumns({"base": F.lit(base), "epoch": F.lit(epoch)})
+        batch = latest(before.unionByName(changed), keys)
+    batch.write.mode("overwrite").parquet(f"{out_dir}/updates/base={base}/epoch={epoch}")
 
 
 def latest_values(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """Current value of every key: its row from the latest epoch that changed it."""
+    """The current table: the latest whole one and the changes after it."""
     updates = spark.read.parquet(f"{out_dir}/updates")
-    values = [c for c in updates.columns if c not in keys and c != "epoch"]
-    latest = updates.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), "epoch").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    base = updates.agg(F.max("base")).first()[0]
+    return latest(updates.where(F.col("base") == (base or 0)), keys)
 
 
 def start_word_counts(spark: SparkSession, lines: DataFrame, files: DataFrame, out_dir: str,
-                      redelivery_bound: str | None = None,
                       trigger: dict | None = None) -> StreamingQuery:
     """Start the per-corpus word count stream writing under ``out_dir``."""
-    lookup = broadcast_if_small(file_corpus(files))
-    tagged = deduplicated(lines.select("line_id", "file_id", "text", "ingested_at"),
-                          redelivery_bound).join(lookup, "file_id")
+    lookup = file_corpus(files)
+    tagged = lines.select("line_id", "file_id", "text").dropDuplicates(["line_id"]).join(lookup, "file_id")
     counts = C.word_count(tokenize(tagged, keep=["corpus"]))
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", f"{out_dir}/checkpoint")
-              .foreachBatch(_write_epoch(out_dir)))
+              .foreachBatch(lambda batch, epoch: write_epoch(batch, epoch, out_dir, ["corpus", "word"])))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -67,7 +79,6 @@ def streaming_word_counts(spark: SparkSession, tables_dir: str,
 def start_top_common_words(spark: SparkSession, lines: DataFrame, files: DataFrame,
                            stop_lines: DataFrame, out_dir: str, a: int = 1, b: int = 2,
                            stoplist: str = "core", k: int = 20,
-                           redelivery_bound: str | None = None,
                            trigger: dict | None = None) -> StreamingQuery:
     """Start the stream that keeps the top common words of ``a`` and ``b`` current.
 
@@ -77,15 +88,13 @@ def start_top_common_words(spark: SparkSession, lines: DataFrame, files: DataFra
     """
     R.check_k(k)
     check_pair(a, b)
-    lookup = broadcast_if_small(file_corpus(files, [a, b]))
-    tagged = deduplicated(lines.select("line_id", "file_id", "text", "ingested_at"),
-                          redelivery_bound).join(lookup, "file_id")
+    lookup = file_corpus(files, [a, b])
+    tagged = lines.select("line_id", "file_id", "text").dropDuplicates(["line_id"]).join(lookup, "file_id")
     kept = remove_stopwords(tokenize(tagged, keep=["corpus"]), stopword_set(stop_lines, stoplist))
     wide = C.per_corpus_counts(kept, [a, b])
-    store = _write_epoch(out_dir)
 
     def refresh(batch: DataFrame, epoch: int) -> None:
-        store(batch, epoch)
+        write_epoch(batch, epoch, out_dir, ["word"])
         current = latest_values(batch.sparkSession, out_dir, ["word"])
         common = (current.where((F.col("c0") > 0) & (F.col("c1") > 0))
                   .select("word", F.least("c0", "c1").alias("cnt")))

@@ -1,11 +1,13 @@
 """Streaming jobs give the batch results, also after a stop and restart."""
 
+import os
+
 import pytest
-from pyspark.sql import functions as F
 
 from lexoverlap.plans import common, corpus_stats, inputs, timeline
+from lexoverlap.sources.tables import CORPUS_FILES, CORPUS_LINES
+from lexoverlap.streaming import daily
 from lexoverlap.streaming import word_counts as W
-from lexoverlap.streaming.daily import start_daily_word_counts
 from lexoverlap.streaming.sources import line_stream
 from tests.oracle import rows
 
@@ -24,26 +26,73 @@ def test_streaming_top_common_words_equal_batch(spark, data_root, scratch):
     assert rows(got) == rows(want)
 
 
-def test_restart_does_not_count_twice(spark, data_root, scratch):
-    tables = f"{data_root}/sf0.001"
-    files = inputs.files(spark, tables)
-    for _ in range(3):
-        W.start_word_counts(spark, line_stream(spark, tables), files, scratch).awaitTermination()
-    once = W.latest_values(spark, scratch, ["corpus", "word"]).agg(F.sum("cnt")).first()[0]
-    batch = corpus_stats.corpus_word_counts(spark, tables).agg(F.sum("cnt")).first()[0]
-    assert once == batch
-
-
-def test_streaming_daily_counts_match_batch_for_closed_days(spark, data_root, scratch):
-    tables = f"{data_root}/sf0.01"
-    for q in start_daily_word_counts(spark, line_stream(spark, tables),
-                                     inputs.files(spark, tables), scratch):
-        q.awaitTermination()
-    emitted = spark.read.parquet(f"{scratch}/daily_counts")
-    batch = timeline.daily_word_counts_late_cutoff(spark, tables)
-    days = emitted.select("day").distinct()
-    expected = batch.join(days, "day", "left_semi")
-    assert rows(emitted.select("day", "corpus", "word", "cnt").toPandas()) == rows(
-        expected.select("day", "corpus", "word", "cnt").toPandas())
-    late = spark.read.parquet(f"{scratch}/too_late").count()
-    assert late > 0
+@pytest.fixture()
+def parts(spark, scratch):
+    """A table of three part files, made up for the test.
+
+    Line 1 is delivered again in the last file, and line 4 arrives nine days late.
+    """
+    from datetime import datetime, timedelta, timezone
+    start = datetime(2026, 1, 1, 12, tzinfo=timezone.utc)
+
+    def line(i, file_id, text, written_h, ingested_h):
+        return i, file_id, i, text, start + timedelta(hours=written_h), start + timedelta(hours=ingested_h)
+
+    files = [[line(1, 1, "a b a", 0, 0), line(2, 2, "a c", 0, 1)],
+             [line(3, 1, "b c", 24, 24)],
+             [line(4, 1, "a late", 1, 9 * 24), line(1, 1, "a b a", 0, 9 * 24), line(5, 2, "d", 9 * 24, 9 * 24)]]
+    spark.createDataFrame([(1, 1, "x", "en", start), (2, 2, "y", "en", start)], CORPUS_FILES).write.parquet(
+        f"{scratch}/corpus_files.parquet")
+
+    def deliver(k):
+        (spark.createDataFrame(files[k], CORPUS_LINES).coalesce(1)
+         .write.mode("append").parquet(f"{scratch}/corpus_lines.parquet"))
+    return scratch, deliver
+
+
+def values(df):
+    return sorted(tuple(map(str, r)) for r in df.collect())
+
+
+def test_word_counts_over_part_files_with_restarts(spark, parts, monkeypatch):
+    tables, deliver = parts
+    monkeypatch.setattr(W, "COMPACT_EVERY", 2)
+    for k in range(3):
+        deliver(k)
+        W.start_word_counts(spark, line_stream(spark, tables), inputs.files(spark, tables), f"{tables}/out").awaitTermination()
+    assert values(W.latest_values(spark, f"{tables}/out", ["corpus", "word"])) == [
+        ("1", "a", "3"), ("1", "b", "2"), ("1", "c", "1"), ("1", "late", "1"), ("2", "a", "1"), ("2", "c", "1"), ("2", "d", "1")]
+
+
+def test_daily_counts_over_part_files_with_restarts(spark, parts):
+    tables, deliver = parts
+    emitted = []
+    for k in range(3):
+        deliver(k)
+        daily.start_daily_word_counts(line_stream(spark, tables), inputs.files(spark, tables), f"{tables}/out").awaitTermination()
+        emitted.append(daily.daily_counts(spark, f"{tables}/out").count())
+    first = [("2026-01-01", "1", "a", "2"), ("2026-01-01", "1", "b", "1"), ("2026-01-01", "2", "a", "1"), ("2026-01-01", "2", "c", "1")]
+    second = [("2026-01-02", "1", "b", "1"), ("2026-01-02", "1", "c", "1")]
+    assert emitted == [0, 0, 6]
+    assert values(daily.daily_counts(spark, f"{tables}/out")) == first + second
+    assert values(daily.daily_counts(spark, f"{tables}/out", close_all=True)) == first + second + [("2026-01-10", "2", "d", "1")]
+    assert [r.line_id for r in spark.read.parquet(f"{tables}/out/too_late").collect()] == [4]
+
+
+def test_sessions_over_part_files_with_restarts(spark, parts):
+    tables, deliver = parts
+    for k in range(3):
+        deliver(k)
+        daily.start_write_sessions(line_stream(spark, tables), f"{tables}/out").awaitTermination()
+    assert values(daily.write_sessions(spark, f"{tables}/out").select("file_id", "lines")) == [
+        ("1", "1"), ("1", "1"), ("1", "1"), ("2", "1"), ("2", "1")]
+    assert daily.write_sessions(spark, f"{tables}/out", "2 hours").count() == 4
+
+
+@pytest.mark.parametrize("job", ["daily_word_counts", "file_write_sessions"])
+def test_event_time_jobs_equal_batch(spark, data_root, scratch, job):
+    for folder in ("sf0.001", "odd") if os.path.isdir(f"{data_root}/odd") else ("sf0.001",):
+        tables = f"{data_root}/{folder}"
+        batch = {"daily_word_counts": timeline.daily_word_counts_late_cutoff, "file_write_sessions": timeline.file_write_sessions}[job]
+        got, want = (f(spark, tables, **a).toPandas() for f, a in ((getattr(daily, job), {"out_dir": f"{scratch}/{folder}"}), (batch, {})))
+        assert rows(got) == rows(want[got.columns])
