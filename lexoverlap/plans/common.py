@@ -21,7 +21,8 @@ from lexoverlap.operators import ranking as R
 from lexoverlap.operators.stopwords import remove_stopwords, stopword_entries, stopword_set
 from lexoverlap.plans import inputs
 from lexoverlap.plans.sql_parts import CLINES, LINES, TOK, stop
-from lexoverlap.sources.files import write_ranking
+from lexoverlap.session import run_dir
+from lexoverlap.sources.files import read_ranking, write_ranking
 
 
 def check_pair(a: int, b: int) -> None:
@@ -56,16 +57,16 @@ def top_common_words(spark: SparkSession, tables_dir: str, a: int = 1, b: int =
                                inputs.stop_lines(spark, tables_dir), a, b, stoplist, k)
 
 
-def write_top_common_words(spark: SparkSession, tables_dir: str, out_path: str,
-                           a: int = 1, b: int = 2, stoplist: str = "core", k: int = 20,
-                           mode: str = "errorifexists") -> DataFrame:
-    """Compute the ranking and write it as one ``cnt<TAB>word`` text file.
+def write_top_common_words(spark: SparkSession, tables_dir: str, out_path: str | None = None,
+                           a: int = 1, b: int = 2, stoplist: str = "core", k: int = 20) -> DataFrame:
+    """Write the ranking as one ``cnt<TAB>word`` text file, and return the rows of that file.
 
-    Pass ``mode="overwrite"`` to replace earlier output at ``out_path``.
+    Earlier output at ``out_path`` is replaced. Without a path the file goes to a
+    new folder under ``spark.checkpoint.dir``.
     """
-    ranking = top_common_words(spark, tables_dir, a, b, stoplist, k)
-    write_ranking(ranking, out_path, mode)
-    return ranking
+    path = out_path or run_dir(spark, "top_common_words")
+    write_ranking(top_common_words(spark, tables_dir, a, b, stoplist, k), path, mode="overwrite")
+    return read_ranking(spark, path)
 
 
 COMMON_AB = r"""common AS (
@@ -336,7 +337,7 @@ def top_common_words_per_stoplist(spark: SparkSession, tables_dir: str, a: int =
     common = C.common_words(toks, [a, b])
     per_list = common.withColumn("list_name", F.explode(F.array(*[F.lit(n) for n in names])))
     entries = stopword_entries(stop_rows.where(F.col("list_name").isin(names)))
-    kept = per_list.join(F.broadcast(entries), ["list_name", "word"], "left_anti")
+    kept = per_list.join(entries, ["list_name", "word"], "left_anti")
     return R.top_k_per_group(kept, ["list_name"], k).select("list_name", "pos", "cnt", "word")
 
 

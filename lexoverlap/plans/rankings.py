@@ -18,7 +18,7 @@ from lexoverlap.plans import inputs
 from lexoverlap.plans.common import COMMON_AB, check_pair, kept_tokens
 from lexoverlap.plans.sql_parts import CLINES, LINES, TOK, stop
 from lexoverlap.session import run_dir
-from lexoverlap.sources.files import read_counts, read_ranking_files, write_counts, write_ranking
+from lexoverlap.sources.files import COUNTS_SCHEMA, read_counts, read_ranking_files, write_counts, write_ranking
 
 PARSED_SQL = r"""p AS (SELECT ranking_id, role, line_no, line,
                   regexp_extract_all(line, '[^ \t\n\r\f]+') AS t FROM ranking_lines),
@@ -196,15 +196,17 @@ def run_and_check(spark: SparkSession, tables_dir: str, golden: str = DEFAULT_GO
                   out_dir: str | None = None) -> DataFrame:
     """Count, rank, write the ranking file, and check it against golden ranking ``golden``.
 
-    Runs like the original three-step job: word counts of the two corpora are
-    stored as an intermediate table, the ranking is computed from the stored
-    counts and written as a text file, and that file is read back and
-    checked. Each run writes into its own folder and replaces the
-    intermediate and final output of that folder.
+    Word counts of the two corpora are stored as an intermediate table, the
+    ranking is computed from the stored counts and written as a text file, and
+    that file is read back and checked. Both outputs are emptied before the run,
+    so a run that stops early leaves no old ranking beside new counts. The
+    result is one row, whose verdict is null if the golden ranking is missing.
     """
     R.check_k(k)
     check_pair(a, b)
     out = out_dir or run_dir(spark, "run_and_check")
+    write_ranking(spark.createDataFrame([], "pos int, cnt long, word string"), f"{out}/ranking", mode="overwrite")
+    write_counts(spark.createDataFrame([], COUNTS_SCHEMA), f"{out}/counts", mode="overwrite")
     kept = kept_tokens(inputs.lines(spark, tables_dir), inputs.files(spark, tables_dir),
                        inputs.stop_lines(spark, tables_dir), stoplist, [a, b])
     write_counts(C.word_count(kept), f"{out}/counts", mode="overwrite")
@@ -215,8 +217,8 @@ def run_and_check(spark: SparkSession, tables_dir: str, golden: str = DEFAULT_GO
     expected = (inputs.ranking_lines(spark, tables_dir)
                 .where((F.col("ranking_id") == golden) & (F.col("role") == "expected"))
                 .select("ranking_id", "role", "line_no", "line"))
-    return compare_rankings(parse_rankings(expected.unionByName(actual))).where(
-        F.col("ranking_id") == golden)
+    verdict = compare_rankings(parse_rankings(expected.unionByName(actual)))
+    return spark.createDataFrame([(golden,)], "ranking_id string").join(verdict, "ranking_id", "left")
 
 
 RUN_AND_CHECK_SQL = f"""WITH {LINES}, {CLINES}, {TOK}, {stop('core')}, {COMMON_AB},

@@ -83,6 +83,13 @@ def write_ranking(ranking: DataFrame, path: str, mode: str = "errorifexists") ->
         .write.mode(mode).text(path))
 
 
+def read_ranking(spark: SparkSession, path: str) -> DataFrame:
+    """``pos, cnt, word`` of a ranking that ``write_ranking`` wrote."""
+    return _lines_with_position(spark, path).select(
+        F.col("line_no").alias("pos"), F.expr("substring(line, 1, instr(line, '\t') - 1)").cast("long").alias("cnt"),
+        F.expr("substring(line, instr(line, '\t') + 1)").alias("word"))
+
+
 def write_counts(counts: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store a ``corpus, word, cnt`` table as Parquet partitioned by corpus.
 
@@ -114,6 +121,7 @@ __all__ = [
     "read_stopword_file",
     "read_ranking_files",
     "write_ranking",
+    "read_ranking",
     "write_counts",
     "read_counts",
 ]
