@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexoverlap.operators.joins import broadcast_if_small
 
 
 def _until(stored: DataFrame, as_of: Column | None) -> DataFrame:
@@ -24,7 +23,7 @@ def latest_writes(stored: DataFrame, as_of: Column | None = None) -> DataFrame:
     """Rows of each batch's latest write (not after ``as_of`` when given)."""
     rows = _until(stored, as_of)
     latest = rows.groupBy("batch_id").agg(F.max("written_at").alias("written_at"))
-    return rows.join(broadcast_if_small(latest), ["batch_id", "written_at"], "left_semi")
+    return rows.join(latest, ["batch_id", "written_at"], "left_semi")
 
 
 def resolve_batches(stored: DataFrame, as_of: Column | None = None) -> DataFrame:
@@ -42,7 +41,7 @@ def superseded_writes(stored: DataFrame) -> DataFrame:
     """Older writes that a later write of the same batch replaces, with their row count."""
     writes = stored.groupBy("batch_id", "written_at").agg(F.count(F.lit(1)).alias("rows"))
     latest = stored.groupBy("batch_id").agg(F.max("written_at").alias("written_at"))
-    return writes.join(broadcast_if_small(latest), ["batch_id", "written_at"], "left_anti")
+    return writes.join(latest, ["batch_id", "written_at"], "left_anti")
 
 
 def merged_counts(stored: DataFrame, as_of: Column | None = None) -> DataFrame:

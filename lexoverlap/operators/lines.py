@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexoverlap.functions.text import has_token
-from lexoverlap.operators.joins import broadcast_if_small
 
 LINE_COLUMNS = ["line_id", "file_id", "line_no", "text", "written_at", "ingested_at"]
 
@@ -16,12 +15,14 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
 
     Delivery is at least once, so a line may arrive several times. The copy
     with the earliest ``ingested_at`` is kept (ties broken by file, position,
-    write time and text, so the choice is deterministic). This is one shuffle
+    write time and a hash of the text, so the choice is deterministic).
+    Select only the columns that are needed: all of them are shuffled. This is one shuffle
     on ``line_id``, a key with at most a handful of rows, so it cannot skew.
     """
     cols = [c for c in LINE_COLUMNS if c in lines.columns and c != "line_id"]
-    order_cols = [c for c in ("ingested_at", "file_id", "line_no", "written_at", "text")
-                  if c in cols]
+    order_cols = [c for c in ("ingested_at", "file_id", "line_no", "written_at") if c in cols]
+    if "text" in cols:
+        order_cols.append(F.xxhash64("text"))
     picked = lines.groupBy("line_id").agg(
         F.min_by(F.struct(*cols), F.struct(*order_cols)).alias("_first"),
         F.count(F.lit(1)).alias("copies"),
@@ -53,10 +54,10 @@ def attach_corpus(lines: DataFrame, files: DataFrame, corpora: list[int] | None
     """Inner-join lines to their file's corpus (and language).
 
     Lines of files missing from the manifest or with a null corpus drop out.
-    The manifest side is broadcast when its row count is within the bound,
-    else the join is shuffled.
+    Spark broadcasts the manifest side while it is below its size threshold,
+    else it shuffles both sides.
     """
-    lookup = broadcast_if_small(file_corpus(files, corpora, with_lang))
+    lookup = file_corpus(files, corpora, with_lang)
     return lines.join(lookup, "file_id", "inner")
 
 
@@ -72,8 +73,7 @@ def classify_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     Reasons, checked in this order: ``unknown_file`` (file missing from the
     manifest), ``no_corpus`` (file has a null corpus), ``empty_text`` (no token).
     """
-    lookup = broadcast_if_small(
-        files.select("file_id", "corpus", "lang").withColumn("_known", F.lit(True)))
+    lookup = files.select("file_id", "corpus", "lang").withColumn("_known", F.lit(True))
     joined = unique_lines(lines).join(lookup, "file_id", "left")
     reason = (F.when(F.col("_known").isNull(), F.lit("unknown_file"))
               .when(F.col("corpus").isNull(), F.lit("no_corpus"))

@@ -4,7 +4,8 @@
 similarity reaches a threshold, without comparing all pairs. It is the
 prefix-filtering set-similarity join: words are put in one global order,
 rarest first; a file's *prefix* is its leading words, in that order, up to
-the point where the weight left after them is less than ``t`` times its size.
+the point where the weight left after them is less than ``t`` times its size
+(words of equal rarity enter together, which only lengthens the prefix).
 Two files with similarity at least ``t`` must share a prefix word, and their
 sizes can differ by at most the factor ``t``, so candidates are the pairs
 sharing a prefix word with compatible sizes. Candidates are then verified
@@ -29,17 +30,20 @@ def similar_pairs(counts: DataFrame, t: float, item: str = "file_id") -> DataFra
         raise ValueError(f"threshold must be in (0, 1], got {t}")
     df_ = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
     sized = counts.join(df_, "word")
-    size = F.sum("n").over(Window.partitionBy(item))
-    before = F.coalesce(F.sum("n").over(
-        Window.partitionBy(item).orderBy("_df", "word")
-        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ranked = sized.select(item, "word", "n", size.alias("_size"), before.alias("_before"))
+    # Words found in equally many files enter the prefix together, so a file's
+    # words are summed by frequency and never sorted.
+    by_item = Window.partitionBy(item)
+    before = F.coalesce(F.sum("_w").over(
+        by_item.orderBy("_df").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    levels = (sized.groupBy(item, "_df").agg(F.sum("n").alias("_w"))
+              .select(item, "_df", F.sum("_w").over(by_item).alias("_size"), before.alias("_before")))
     # Filters are loosened by a hair so that rounding of size * t never drops a
     # pair; the exact similarity test comes last.
     loose = t * (1 - 1e-9)
     # Weight that may lie outside the shared part while the similarity still reaches t.
     slack = F.col("_size") - F.ceil(F.col("_size") * F.lit(loose))
-    prefix = ranked.where(F.col("_before") <= slack).select(item, "word", "_size")
+    prefix = (sized.join(levels.where(F.col("_before") <= slack), [item, "_df"])
+              .select(item, "word", "_size"))
     x, y = prefix.alias("x"), prefix.alias("y")
     candidates = (x.join(y, (F.col("x.word") == F.col("y.word"))
                          & (F.col(f"x.{item}") < F.col(f"y.{item}"))

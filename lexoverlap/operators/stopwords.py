@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexoverlap.operators.joins import broadcast_if_small
 
 
 def stopword_entries(stop_lines: DataFrame) -> DataFrame:
@@ -30,8 +29,8 @@ def remove_stopwords(df: DataFrame, stop: DataFrame, col: str = "word") -> DataF
     """Drop rows whose ``col`` is an entry of ``stop`` (a one-column word set).
 
     A left anti join: unlike ``NOT IN``, a null entry cannot remove every row.
-    The stopword side is broadcast after its size is checked. Column order of
-    ``df`` is kept.
+    Spark broadcasts the stopwords while they are below its size threshold.
+    Column order of ``df`` is kept.
     """
     words = stop.select(F.col(stop.columns[0]).alias(col)).where(F.col(col).isNotNull())
-    return df.join(broadcast_if_small(words), col, "left_anti").select(*df.columns)
+    return df.join(words, col, "left_anti").select(*df.columns)

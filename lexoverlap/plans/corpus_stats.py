@@ -7,6 +7,8 @@ aggregation before any shuffle.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,7 +159,7 @@ def stopword_coverage(spark: SparkSession, tables_dir: str,
     wc = _counts(spark, tables_dir)
     totals = wc.groupBy("corpus").agg(F.sum("cnt").alias("tokens"))
     entries = stopword_entries(stop_rows.where(F.col("list_name").isin(names)))
-    hits = (wc.join(F.broadcast(entries), "word")
+    hits = (wc.join(entries, "word")
             .groupBy("corpus", "list_name")
             .agg(F.sum("cnt").alias("stop_tokens"), F.count(F.lit(1)).alias("stop_words_hit")))
     grid = totals.withColumn("list_name", F.explode(F.array(*[F.lit(n) for n in names])))
@@ -349,15 +351,21 @@ FROM clines GROUP BY 1, 2"""
 
 # --- new_words_per_day ---------------------------------------------------------------------
 
+# One more than the largest line id.
+LINE_IDS = Decimal(2 ** 63)
+
+
 def new_words_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each word first appeared in each corpus, and in which line."""
     toks = inputs.corpus_tokens(inputs.lines(spark, tables_dir), inputs.files(spark, tables_dir),
                                 keep=("written_at", "line_id"))
-    first = toks.groupBy("corpus", "word").agg(
-        F.min(F.struct("written_at", "line_id")).alias("_f"))
-    return first.select("corpus", "word", utc_day("_f.written_at").alias("day"),
-                        F.col("_f.written_at").alias("first_seen"),
-                        F.col("_f.line_id").alias("first_line_id"))
+    # Time and line id as one number: its minimum needs no sorted aggregation.
+    packed = (F.unix_micros("written_at").cast("decimal(19,0)") * F.lit(LINE_IDS)
+              + F.col("line_id").cast("decimal(19,0)")).cast("decimal(38,0)")
+    first = toks.groupBy("corpus", "word").agg(F.min(packed).alias("_f"))
+    return (first.withColumn("first_seen", F.timestamp_micros(F.expr(f"_f div {LINE_IDS}")))
+            .select("corpus", "word", utc_day("first_seen").alias("day"), "first_seen",
+                    (F.col("_f") % F.lit(LINE_IDS)).cast("long").alias("first_line_id")))
 
 
 NEW_WORDS_PER_DAY_SQL = f"""WITH {LINES}, {CLINES}, {TOK},

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexoverlap.functions.text import tokens
 from lexoverlap.operators import counts as C
 from lexoverlap.operators import ranking as R
-from lexoverlap.operators.joins import broadcast_if_small
 from lexoverlap.operators.lines import unique_lines
 from lexoverlap.operators.tokens import tokenize
 from lexoverlap.plans import inputs
@@ -15,25 +15,26 @@ from lexoverlap.plans.common import check_pair, kept_tokens
 from lexoverlap.plans.sql_parts import CLINES, LINES, TOK, stop
 from lexoverlap.session import run_dir
 
-INDEX_FILES = 64
 
-
-def file_word_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                     index_files: int = INDEX_FILES) -> DataFrame:
+def file_word_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the inverted index ``word, file_id, cnt, lines`` and store it ordered by word.
 
-    The index is range-partitioned and sorted by word before writing, so
-    each Parquet file and row group covers a narrow word range and a lookup
-    of one word reads only the row groups whose statistics contain it.
+    The index is range-partitioned and sorted by word and file before writing,
+    so each Parquet file and row group covers a narrow range and a lookup of
+    one word reads only the row groups whose statistics contain it. A common
+    word's files spread over several ranges. A line gives one mark for each
+    occurrence and one for each distinct word, so one shuffle counts both.
     """
     lines = unique_lines(inputs.lines(spark, tables_dir).select(
         "line_id", "file_id", "text", "ingested_at"))
-    toks = tokenize(lines, keep=["file_id", "line_id"])
-    per_line = toks.groupBy("word", "file_id", "line_id").agg(F.count(F.lit(1)).alias("_n"))
-    index = per_line.groupBy("word", "file_id").agg(F.sum("_n").alias("cnt"),
-                                                   F.count(F.lit(1)).alias("lines"))
+    words = tokens("text")
+    marks = F.concat(
+        F.transform(words, lambda w: F.struct(w.alias("word"), F.lit(1).alias("_n"), F.lit(0).alias("_line"))),
+        F.transform(F.array_distinct(words), lambda w: F.struct(w.alias("word"), F.lit(0).alias("_n"), F.lit(1).alias("_line"))))
+    index = (lines.select("file_id", F.inline(marks)).groupBy("word", "file_id")
+             .agg(F.sum("_n").alias("cnt"), F.sum("_line").alias("lines")))
     out = f"{out_dir or run_dir(spark, 'file_word_counts')}/index"
-    (index.repartitionByRange(index_files, "word").sortWithinPartitions("word", "file_id")
+    (index.repartitionByRange("word", "file_id").sortWithinPartitions("word", "file_id")
      .write.mode("overwrite").parquet(out))
     return spark.read.parquet(out).select("word", "file_id", "cnt", "lines")
 
@@ -47,15 +48,16 @@ FROM tok GROUP BY word, file_id"""
 def tfidf_top_terms(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k words of each file with the highest ``tf * ln(N / df)``."""
     R.check_k(k)
-    known = broadcast_if_small(inputs.files(spark, tables_dir).select("file_id"))
+    known = inputs.files(spark, tables_dir).select("file_id")
     lines = unique_lines(inputs.lines(spark, tables_dir).select(
         "line_id", "file_id", "text", "ingested_at")).join(known, "file_id")
     tf = tokenize(lines, keep=["file_id"]).groupBy("file_id", "word").agg(
         F.count(F.lit(1)).alias("tf"))
-    n_files = tf.select("file_id").distinct().count()
+    n_files = tf.select("file_id").distinct().agg(F.count(F.lit(1)).cast("double").alias("_files"))
     df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    scored = tf.join(df, "word").withColumn(
-        "score", F.col("tf") * F.log(F.lit(float(n_files)) / F.col("df")))
+    # The number of files is one row, so this join only adds a column.
+    scored = tf.join(df, "word").crossJoin(F.broadcast(n_files)).withColumn(
+        "score", F.col("tf") * F.log(F.col("_files") / F.col("df")))
     order = [F.desc("score"), F.asc("word")]
     return R.top_k_per_group(scored, ["file_id"], k, order).select(
         "file_id", "pos", "word", "tf", "df", "score")

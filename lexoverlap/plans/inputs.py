@@ -42,7 +42,9 @@ def corpus_tokens(line_rows: DataFrame, file_rows: DataFrame,
     Each line_id counts once (its first delivery); lines of unknown files or
     of files without a corpus are left out.
     """
-    counted = counted_lines(line_rows, file_rows, corpora, with_lang)
+    needed = ["line_id", "file_id", "text", "ingested_at"]
+    needed += [c for c in keep if c not in needed]
+    counted = counted_lines(line_rows.select(needed), file_rows, corpora, with_lang)
     cols = ["corpus"] + (["lang"] if with_lang else []) + list(keep)
     return tokenize(counted, keep=cols, with_pos=with_pos)
 

@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexoverlap.operators.joins import broadcast_if_small
 from lexoverlap.plans import inputs
 from lexoverlap.plans.similarity import manifest_tokens
 from lexoverlap.session import run_dir
@@ -59,7 +58,7 @@ def score_languages(vectors: DataFrame, centroids: DataFrame) -> DataFrame:
     in ``LANGS``, so every file gets a prediction. Ties on score go to the
     alphabetically larger language so repeated runs agree.
     """
-    scores = (vectors.join(broadcast_if_small(centroids), "word")
+    scores = (vectors.join(centroids, "word")
               .groupBy("file_id", "lang").agg(F.sum(F.col("v") * F.col("c")).alias("score")))
     best = scores.groupBy("file_id").agg(
         F.max_by("lang", F.struct("score", "lang")).alias("lang_pred"))

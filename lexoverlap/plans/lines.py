@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexoverlap.functions.text import has_token, token_count, tokens
-from lexoverlap.operators.joins import broadcast_if_small
 from lexoverlap.operators.lines import (
     classify_lines,
     counted_lines,
@@ -209,7 +208,7 @@ FROM pl GROUP BY file_id"""
 def orphan_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct lines whose file is missing from the manifest."""
     lines = first_deliveries(inputs.lines(spark, tables_dir))
-    known = broadcast_if_small(inputs.files(spark, tables_dir).select("file_id"))
+    known = inputs.files(spark, tables_dir).select("file_id")
     orphans = lines.join(known, "file_id", "left_anti")
     return orphans.select("line_id", "file_id", "line_no", "text", "written_at",
                           F.col("ingested_at").alias("first_ingested"),

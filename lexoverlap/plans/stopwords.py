@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexoverlap.operators import ranking as R
-from lexoverlap.operators.joins import broadcast_if_small
 from lexoverlap.operators.lines import unique_lines
 from lexoverlap.operators.stopwords import remove_stopwords, stopword_entries, stopword_set
 from lexoverlap.operators.tokens import tokenize
@@ -81,7 +80,7 @@ def stopword_candidates(spark: SparkSession, tables_dir: str, stoplist: str = "c
                         k: int = 50) -> DataFrame:
     """Words spread over the most files that the list does not remove yet."""
     R.check_k(k)
-    known = broadcast_if_small(inputs.files(spark, tables_dir).select("file_id"))
+    known = inputs.files(spark, tables_dir).select("file_id")
     lines = unique_lines(inputs.lines(spark, tables_dir).select(
         "line_id", "file_id", "text", "ingested_at")).join(known, "file_id")
     toks = tokenize(lines, keep=["file_id"])
