@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 from tokenizers import Tokenizer, pre_tokenizers
 
-from lexoverlap.llm.common import ROWS_AT_ONCE, read, tokenizer_file
+from lexoverlap.llm.common import ROWS_AT_ONCE, map_texts, read, tokenizer_file
 
 LONG = 1024
 PART = 512
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 100_000
 
 # From here on, letter case and composition may differ between Unicode versions.
 UNUSUAL = re.compile("[\u03a3\u0530-\U0010ffff]")
@@ -45,12 +45,10 @@ class Bpe:
     """A word-level BPE tokenizer over remembered chunks and joined parts."""
 
     def __init__(self, tokenizer_json: str):
-        self.whole = Tokenizer.from_str(tokenizer_json)
-        self.config = json.loads(tokenizer_json)
-        special = [t["content"] for t in self.config["added_tokens"]]
+        self.whole, self.json = Tokenizer.from_str(tokenizer_json), tokenizer_json
+        special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-        self.suffix = self.config["model"].get("end_of_word_suffix") or ""
-        self.vocabulary = {i: t for t, i in self.whole.get_vocab().items()}
+        self.suffix = self.whole.model.end_of_word_suffix or ""
         self.known: dict[str, bytes] = {}
         self.bare: tuple[Tokenizer, Tokenizer] | None = None
 
@@ -91,7 +89,7 @@ class Bpe:
     def models(self) -> tuple[Tokenizer, Tokenizer]:
         """The merges alone, for the inside of a piece and for its end."""
         if self.bare is None:
-            c = self.config | {"added_tokens": [], "normalizer": None, "pre_tokenizer": None}
+            c = json.loads(self.json) | {"added_tokens": [], "normalizer": None, "pre_tokenizer": None}
             inner = c | {"model": c["model"] | {"end_of_word_suffix": None}}
             self.bare = Tokenizer.from_str(json.dumps(inner)), Tokenizer.from_str(json.dumps(c))
         return self.bare
@@ -116,7 +114,7 @@ class Bpe:
         size = 4
         while True:
             a, b = max(0, len(left) - size), min(len(right), size)
-            text = "".join(self.vocabulary[i] for i in [*left[a:], *right[:b]])
+            text = "".join(self.whole.id_to_token(i) for i in [*left[a:], *right[:b]])
             closes = at_end and b == len(right)
             window = (end if closes else inner).encode(text.removesuffix(self.suffix) if closes else text).ids
             if (a == 0 or window[0] == left[a]) and (b == len(right) or window[-1] == right[b - 1]):
@@ -143,8 +141,9 @@ def encode_decode(docs: DataFrame, tokenizer_json: str, keep: Iterable[str] = ()
                     [*(part.column(c) for c in names), pa.array(ids, pa.binary()),
                      pa.array(map(bpe.decode, ids), pa.string())], names=[*names, "ids", "decoded"])
 
-    return docs.select(*names, "text").withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(
-        run, chosen.schema.add("ids", BinaryType()).add("decoded", StringType()))
+    return map_texts(
+        docs.select(*names, "text").withColumn("doc_id", F.col("doc_id").cast("long")), run,
+        chosen.schema.add("ids", BinaryType()).add("decoded", StringType()))
 
 
 def document_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 ROWS_AT_ONCE = 256
+ROWS_SENT_AT_ONCE = 1024
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -16,6 +19,19 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def map_texts(docs: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+              schema: StructType | str) -> DataFrame:
+    """``docs.mapInArrow`` for rows with whole texts.
+
+    Spark's usual batches of 10,000 texts take much memory on both sides, so the
+    session's limit is lowered to ``ROWS_SENT_AT_ONCE`` rows and stays there.
+    """
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(BATCH_ROWS)) <= ROWS_SENT_AT_ONCE:
+        conf.set(BATCH_ROWS, ROWS_SENT_AT_ONCE)
+    return docs.mapInArrow(run, schema)
+
+
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
     """The batches as short column dictionaries, so that few texts are Python strings at once."""
     for batch in batches:

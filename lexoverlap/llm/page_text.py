@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexoverlap.llm.common import read, slices
+from lexoverlap.llm.common import map_texts, read, slices
 
 # At most so many pages teach the weights.
 LABELLED_PAGES = 2000
@@ -187,8 +187,8 @@ def extract(pages: DataFrame, known: Weights) -> DataFrame:
                 "page_id": pa.array(part["page_id"], pa.int64()), "url": pa.array(part["url"], pa.string()),
                 "text": pa.array([main_text(p, known) for p in part["html"]], pa.string())})
 
-    return (pages.select(F.col("page_id").cast("long"), "url", "html")
-            .mapInArrow(run, "page_id long, url string, text string"))
+    return map_texts(pages.select(F.col("page_id").cast("long"), "url", "html"), run,
+                     "page_id long, url string, text string")
 
 
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:

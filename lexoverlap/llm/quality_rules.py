@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexoverlap.llm.common import read, slices
+from lexoverlap.llm.common import map_texts, read, slices
 from lexoverlap.session import run_dir
 
 LEAST_WORDS = 10
@@ -92,9 +92,10 @@ def measures(docs: DataFrame) -> DataFrame:
                  pa.array([[{"hash": h, "words": n} for h, n in x] for x in columns[5]], lines_type)],
                 names=["doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"])
 
-    return docs.select(F.col("doc_id").cast("long"), "host", "text").mapInArrow(
-        run, "doc_id long, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-             "n_repeat_words long, lines array<struct<hash:long,words:long>>")
+    return map_texts(
+        docs.select(F.col("doc_id").cast("long"), "host", "text"), run,
+        "doc_id long, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+        "n_repeat_words long, lines array<struct<hash:long,words:long>>")
 
 
 def assess(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, max_share: float = MAX_SHARE,

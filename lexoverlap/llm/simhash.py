@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexoverlap.llm.common import read, slices
+from lexoverlap.llm.common import map_texts, read, slices
 from lexoverlap.operators.similarity import connected_components
 from lexoverlap.session import run_dir
 
@@ -72,7 +72,7 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
                 "doc_id": pa.array(part["doc_id"], pa.int64()),
                 "fingerprint": pa.array([fingerprint(t, shingle) for t in part["text"]], pa.int64())})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, fingerprint long")
 
 
 def forest(prints: np.ndarray, max_bits: int = MAX_BITS) -> list[tuple[int, int]]:

@@ -30,12 +30,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lexoverlap.llm.common import read, remove_own, slices, tokenizer_file
+from lexoverlap.llm.common import map_texts, read, remove_own, slices, tokenizer_file
 from lexoverlap.session import run_dir
 
 END_ID = 0
 BLOCK_IDS = 1 << 18
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 100_000
 LENGTHS = np.array([[(c >> s & 3) + 1 for s in (0, 2, 4, 6)] for c in range(256)], dtype=np.int64)
 
 # White space next to white space, or separators that regular expressions class differently.
@@ -109,7 +109,7 @@ def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"doc_id": pa.array(part["doc_id"], pa.int64()),
                                               "ids": pa.array(ids, pa.binary())})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, ids binary")
 
 
 def id_counts(encoded: DataFrame) -> DataFrame:

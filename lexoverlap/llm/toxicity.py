@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from lexoverlap.llm.common import read, slices
+from lexoverlap.llm.common import map_texts, read, slices
 from lexoverlap.session import run_dir
 
 # At most so many labelled documents teach the lexicon and the weights.
@@ -42,7 +42,7 @@ LABELLED_ROWS = 10_000
 BEGINNINGS = (4, 5, 6, 7)
 MOST_CLEAN = 0.05
 MOST_CLEAN_REPEATED = 0.15
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 
 # General words of each class, lower case.
 WORDS = {
@@ -210,8 +210,8 @@ def insults(sample: DataFrame) -> Lexicon:
         yield pa.RecordBatch.from_pydict({"feature": pa.array(seen, pa.string()), "clean": pa.array(clean, pa.int64()),
                                           "toxic": pa.array(toxic, pa.int64())})
 
-    own = (sample.select("text", F.col("toxic").cast("int").alias("toxic"))
-           .mapInArrow(sketched, "text string, toxic int, a long, b long, c long")
+    own = (map_texts(sample.select("text", F.col("toxic").cast("int").alias("toxic")), sketched,
+                     "text string, toxic int, a long, b long, c long")
            .dropDuplicates(["a"]).dropDuplicates(["b"]).dropDuplicates(["c"]).select("text", "toxic"))
     rate = sample.agg(F.avg("toxic")).first()[0]
     if not rate or rate == 1:
@@ -275,7 +275,7 @@ def kinds(docs: DataFrame, lexicon: Lexicon, keep: list[str]) -> DataFrame:
                                              names=[*keep, "kinds"])
 
     text = [] if "text" in keep else ["text"]
-    return docs.select(*keep, *text).mapInArrow(run, names.add("kinds", IntegerType()))
+    return map_texts(docs.select(*keep, *text), run, names.add("kinds", IntegerType()))
 
 
 def learn(labelled: DataFrame) -> Model:
