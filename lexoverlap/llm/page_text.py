@@ -3,12 +3,15 @@
 A page is read as one sequence of words and tags. Words score positive where content
 usually stands, tags score negative, and one linear scan finds the region with the
 highest total. Blocks inside it that score negative themselves, such as an advert
-between paragraphs, are left out.
+between paragraphs, are left out. Paragraphs that such a block cuts off join the region
+if they share an element with it.
 
 What a word is worth depends on the elements around it and on their class names. The
 weights are log odds, counted over pages that mark their content with an ``article`` or
 ``main`` element, on top of prior counts for common names of page parts. The marking
-elements themselves are no feature, so pages without them are treated alike.
+elements themselves are no feature, so pages without them are treated alike. Inside a
+named page part such as a menu only that name is counted, so its lists and links say
+nothing about lists and links of an article.
 
 Null pages count as empty, and pages without content get an empty text.
 """
@@ -44,6 +47,9 @@ OUTSIDE = set("nav header footer aside form menu dialog ad ads advert advertisem
               "comments consent cookie cookies disclaimer login menubar modal navbar navigation newsletter notice pager "
               "pagination popup promo promoted related replies reply respond share sharing sidebar signup social sponsor "
               "sponsored subscribe subscription tags toolbar widget".split())
+# Elements that hold one block of text each.
+TEXT = INLINE | set("p li dt dd h1 h2 h3 h4 h5 h6 pre figcaption".split())
+WHOLE_PAGE = ("html", "body")
 PRIOR_WORDS = 1000
 BASE = 1.0
 TAG = -0.3
@@ -59,11 +65,15 @@ NAME = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 
 @dataclass
 class Block:
-    """A run of text between block elements, with the names around it and the tags before it."""
+    """A run of text between block elements, with the names around it and the tags before it.
+
+    ``element`` numbers the element that holds the block's paragraph, 0 for the whole page.
+    """
 
     names: frozenset[str]
     inside: bool
     tags: int
+    element: int
     pieces: list[str] = field(default_factory=list)
 
     def text(self) -> str:
@@ -74,14 +84,15 @@ def blocks(page: str | None) -> list[Block]:
     """The page's text blocks in order. ``inside`` says whether a marking element holds the block."""
     page = page or ""
     out: list[Block] = []
-    open_elements: list[tuple[str, frozenset[str]]] = []
+    open_elements: list[tuple[str, frozenset[str], int]] = []
     tags, fresh, at = 0, True, 0
 
     def text(piece: str) -> None:
         nonlocal tags, fresh
         if fresh and piece.strip():
-            names = frozenset().union(*(n for _, n in open_elements))
-            out.append(Block(names, any(t in LABELS for t, _ in open_elements), tags))
+            names = frozenset().union(*(n for _, n, _ in open_elements))
+            element = next((k for t, _, k in reversed(open_elements) if t not in TEXT and t not in WHOLE_PAGE), 0)
+            out.append(Block(names, any(t in LABELS for t, _, _ in open_elements), tags, element))
             tags, fresh = 0, False
         if not fresh:
             out[-1].pieces.append(piece)
@@ -109,7 +120,7 @@ def blocks(page: str | None) -> list[Block]:
                                          tag == "li" == open_elements[-1][0]):
                     open_elements.pop()
             named = {w.lower() for n in NAMES.findall(attributes) for w in NAME.findall(max(n))} if attributes else ()
-            open_elements.append((tag, frozenset({tag, *named} - PLAIN)))
+            open_elements.append((tag, frozenset({tag, *named} - PLAIN), m.end()))
     text(page[at:])
     return out
 
@@ -148,7 +159,7 @@ def learn(pages: DataFrame) -> Weights:
                 if any(b.inside for b in found):
                     for b in found:
                         n = len(b.text().split())
-                        for name in ("", *b.names):
+                        for name in ("", *(b.names & OUTSIDE or b.names)):
                             seen[name, b.inside] += n
         yield pa.RecordBatch.from_pydict({"name": pa.array([n for n, _ in seen], pa.string()),
                                           "inside": pa.array([i for _, i in seen], pa.bool_()),
@@ -176,7 +187,8 @@ def main_text(page: str | None, known: Weights) -> str:
     found = [(b, b.text()) for b in blocks(page)]
     found = [(b, t, known.word(b.names)) for b, t in found if t]
     begin, end = best_region([(TAG * b.tags, w * len(t.split())) for b, t, w in found])
-    return "\n".join(t for _, t, w in found[begin:end] if w > 0)
+    elements = {b.element for b, _, w in found[begin:end] if w > 0} - {0}
+    return "\n".join(t for i, (b, t, w) in enumerate(found) if w > 0 and (begin <= i < end or b.element in elements))
 
 
 def extract(pages: DataFrame, known: Weights) -> DataFrame:

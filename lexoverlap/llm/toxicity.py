@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from lexoverlap.llm.common import map_texts, read, slices
+from lexoverlap.llm.common import free_name, map_texts, read, slices
 from lexoverlap.session import run_dir
 
 # At most so many labelled documents teach the lexicon and the weights.
@@ -263,8 +263,8 @@ def fitted(counts: dict[tuple[int, int], int], rounds: int = 50) -> list[float]:
     return (1 / (1 + np.exp(-(design @ weights)))).tolist()
 
 
-def kinds(docs: DataFrame, lexicon: Lexicon, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of ``docs`` and ``kinds``, the clause kinds of ``text``."""
+def kinds(docs: DataFrame, lexicon: Lexicon, keep: list[str], name: str = "kinds") -> DataFrame:
+    """The columns ``keep`` of ``docs`` and, as ``name``, the clause kinds of ``text``."""
     names = docs.select(*keep).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -272,10 +272,10 @@ def kinds(docs: DataFrame, lexicon: Lexicon, keep: list[str]) -> DataFrame:
             texts = batch.column("text")
             found = [lexicon.kinds(t.as_py()) for t in texts]
             yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keep), pa.array(found, pa.int32())],
-                                             names=[*keep, "kinds"])
+                                             names=[*keep, name])
 
     text = [] if "text" in keep else ["text"]
-    return map_texts(docs.select(*keep, *text), run, names.add("kinds", IntegerType()))
+    return map_texts(docs.select(*keep, *text), run, names.add(name, IntegerType()))
 
 
 def learn(labelled: DataFrame) -> Model:
@@ -300,10 +300,11 @@ def learn_from_tables(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_R
     return learn(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
 
 
-def score(docs: DataFrame, model: Model, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of ``docs``, and ``score`` from 0 to 1."""
+def score(docs: DataFrame, model: Model, keep: list[str], name: str = "score") -> DataFrame:
+    """The columns ``keep`` of ``docs`` and, as ``name``, a score from 0 to 1."""
+    found = free_name(docs, "kinds")
     scores = F.array(*map(F.lit, model.scores))
-    return kinds(docs, model.lexicon, keep).select(*keep, F.get(scores, F.col("kinds")).alias("score"))
+    return kinds(docs, model.lexicon, keep, found).select(*keep, F.get(scores, F.col(found)).alias(name))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
