@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexoverlap.llm import bpe_text, mixing, personal_data, simhash, toxicity
-from lexoverlap.llm.common import read, tokenizer_file
+from lexoverlap.llm.common import free_name, read, tokenizer_file
 from lexoverlap.session import run_dir
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that score 0.5 or more for toxicity."""
     model = toxicity.learn_from_tables(docs, read(spark, tables_dir, "labels"))
-    return toxicity.score(docs, model, docs.columns).where("score < 0.5").drop("score")
+    score = free_name(docs, "score")
+    return toxicity.score(docs, model, docs.columns, score).where(F.col(score) < 0.5).drop(score)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
