@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 from tokenizers import Tokenizer, pre_tokenizers
 
-from lexoverlap.llm.common import ROWS_AT_ONCE, map_texts, read, tokenizer_file
+from lexoverlap.llm.common import ROWS_AT_ONCE, map_texts, read, tokenizer, tokenizer_file
 
 LONG = 1024
 PART = 512
-CACHED_CHUNKS = 100_000
+CACHED_CHUNKS = 300_000
 
 # From here on, letter case and composition may differ between Unicode versions.
 UNUSUAL = re.compile("[\u03a3\u0530-\U0010ffff]")
@@ -45,7 +45,7 @@ class Bpe:
     """A word-level BPE tokenizer over remembered chunks and joined parts."""
 
     def __init__(self, tokenizer_json: str):
-        self.whole, self.json = Tokenizer.from_str(tokenizer_json), tokenizer_json
+        self.whole, self.json = tokenizer(tokenizer_json), tokenizer_json
         special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self.suffix = self.whole.model.end_of_word_suffix or ""

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
+from tokenizers import Tokenizer
 
 ROWS_AT_ONCE = 256
 ROWS_SENT_AT_ONCE = 1024
@@ -58,6 +59,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+def tokenizer(tokenizer_json: str) -> Tokenizer:
+    """The tokenizer for use in a task, without threads of its own: a task has one core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Tokenizer.from_str(tokenizer_json)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling job has written itself in this run."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -28,14 +28,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from lexoverlap.llm.common import map_texts, read, remove_own, slices, tokenizer_file
+from lexoverlap.llm.common import map_texts, read, remove_own, slices, tokenizer, tokenizer_file
 from lexoverlap.session import run_dir
 
 END_ID = 0
 BLOCK_IDS = 1 << 18
-CACHED_CHUNKS = 100_000
+CACHED_CHUNKS = 400_000
 LENGTHS = np.array([[(c >> s & 3) + 1 for s in (0, 2, 4, 6)] for c in range(256)], dtype=np.int64)
 
 # White space next to white space, or separators that regular expressions class differently.
@@ -75,7 +74,7 @@ class ChunkEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer = tokenizer(tokenizer_json)
         self.known: dict[str, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
