@@ -50,8 +50,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The token ids of each text: ``doc_id, source, ids`` (little-endian 32-bit integers), ``n_tokens``, ``decoded``."""
-    coded = bpe_text.encode_decode(docs, tokenizer_file("word_bpe_49k.json"), ["source"])
+    """The token ids of each text: ``doc_id, source, slot, place, ids`` (little-endian 32-bit integers), ``decoded``, ``n_tokens``.
+
+    Parquet files are not read in the order in which they were written. ``slot`` and
+    ``place`` keep the mix: sorted by them, the rows stand in its order.
+    """
+    placed = mixing.schedule(docs.select("doc_id", "source", "text")).select("row.*", "mix.slot", "mix.place")
+    coded = bpe_text.encode_decode(placed, tokenizer_file("word_bpe_49k.json"), ["source", "slot", "place"])
     return coded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 

@@ -225,3 +225,15 @@ def test_pipeline_keeps_columns_and_one_of_each_group(spark, rows, scratch):
     coded = corpus_pipeline.STAGES[-1][1](spark, docs, scratch)
     assert coded.count() == docs.count()
     assert hashlib.sha256(coded.where("doc_id = 3").first().ids).digest()
+
+
+def test_encoded_rows_keep_the_mix(spark, scratch):
+    import corpus_pipeline
+
+    made = [(i, f"word{i} " * (500 + 400 * (i % 7)), f"s{i % 3}") for i in range(90)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, source string")
+    mixed = [r.doc_id for r in mixing.mixed(docs).collect()]
+    corpus_pipeline.encode(spark, docs.repartition(5), scratch).write.parquet(f"{scratch}/encoded")
+    found = spark.read.parquet(f"{scratch}/encoded").orderBy("slot", "place").collect()
+    assert [r.doc_id for r in found] == mixed
+    assert len({r.slot for r in found}) > 3
