@@ -2,8 +2,8 @@
 
 Kinds, in their fixed order: ``email``, ``ip``, ``card`` (Luhn), ``phone``, ``iban``
 (mod 97), ``ssn``. Every span has a score from 0 to 1: what its pattern and checksum
-are worth, and more if a word that names the kind stands shortly before it. Spans
-under ``LEAST_SCORE`` are dropped. The first four kinds are worth enough alone; an
+are worth, and more if a word that names the kind stands within ``NEARBY`` characters
+before or after it. Spans under ``LEAST_SCORE`` are dropped. The first four kinds are worth enough alone; an
 ``ssn`` needs such a word.
 
 Everything is Spark SQL. A pattern's matches are marked in the text, the text is
@@ -28,6 +28,7 @@ LEAST_SCORE = 0.5
 NEARBY = 40
 CONTEXT_WORTH = 0.3
 RUN = 256
+BLOCK = 1024
 
 # Each pattern finds what the plain form in the comment finds, without trying a run again from its middle.
 PATTERNS = {
@@ -52,6 +53,8 @@ CONTEXT = {
 }
 KINDS = list(PATTERNS)
 BASE = 4
+# Characters that Unicode keeps free for use inside a program: one for each kind, and one to fill up.
+HIDDEN = "".join(chr(0xFDD0 + k) for k in range(len(KINDS) + 1))
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -91,9 +94,24 @@ def confirmed(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def score(kind: str, value: Column, before: Column) -> Column:
-    """What a match is worth, 0 if a check fails; ``before`` is the text up to it."""
-    named = F.lower(F.right(before, F.lit(NEARBY))).rlike(CONTEXT[kind])
+def blocks_of(text: Column) -> Column:
+    """The text in blocks of ``BLOCK`` characters, so that a place in a long text is reached at once."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
+
+def nearby(blocks: Column, start: Column, end: Column) -> Column:
+    """The ``NEARBY`` characters before ``start`` and after ``end``, on a line each."""
+    def part(at: Column, length: Column) -> Column:
+        first = F.floor(at / BLOCK).cast("int")
+        return F.substring(F.array_join(F.slice(blocks, first + 1, 2), ""), (at % BLOCK + 1).cast("int"), length.cast("int"))
+
+    before = F.greatest(start - NEARBY, F.lit(0))
+    return F.concat(part(before, start - before), F.lit("\n"), part(end, F.lit(NEARBY)))
+
+
+def score(kind: str, value: Column, context: Column) -> Column:
+    """What a match is worth, 0 if a check fails; ``context`` is the text around it."""
+    named = F.lower(context).rlike(CONTEXT[kind])
     worth = F.lit(WORTH[kind]) + F.when(named, CONTEXT_WORTH).otherwise(0.0)
     return F.when(confirmed(kind, value), F.least(worth, F.lit(1.0))).otherwise(0.0)
 
@@ -119,15 +137,20 @@ def starts(lengths: Column) -> Column:
         running(F.transform(r, total)), r, lambda base, run: F.transform(running(run), lambda x: x + base))))
 
 
-def spans_of(text: Column, kind: str) -> Column:
+def places(pieces: Column) -> Column:
+    """Where each piece starts in the text."""
+    return starts(F.transform(pieces, lambda p: F.length(p).cast("long")))
+
+
+def spans_of(text: Column, blocks: Column, kind: str) -> Column:
     """The kind's spans: an array of ``start, kind, end, score``, the kind as its position in ``KINDS``."""
     def spans(pieces: Column) -> Column:
-        at = starts(F.transform(pieces, lambda p: F.length(p).cast("long")))
         matches = F.transform(F.sequence(F.lit(1), F.size(pieces) - 1, F.lit(2)), lambda i: i)
         return F.filter(
-            once(at, lambda a: F.transform(matches, lambda i: F.struct(
+            once(places(pieces), lambda a: F.transform(matches, lambda i: F.struct(
                 F.get(a, i).alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
-                F.get(a, i + 1).alias("end"), score(kind, F.get(pieces, i), F.get(pieces, i - 1)).alias("score")))),
+                F.get(a, i + 1).alias("end"),
+                score(kind, F.get(pieces, i), nearby(blocks, F.get(a, i), F.get(a, i + 1))).alias("score")))),
             lambda s: s["score"] >= LEAST_SCORE)
 
     none = F.array().cast("array<struct<start:bigint,kind:int,end:bigint,score:double>>")
@@ -137,22 +160,37 @@ def spans_of(text: Column, kind: str) -> Column:
 def find(docs: DataFrame) -> DataFrame:
     """``docs`` with ``spans``, ordered by start and kind."""
     text = F.coalesce("text", F.lit(""))
-    return docs.withColumn("spans", F.sort_array(F.concat(*(spans_of(text, k) for k in KINDS))))
+    return docs.withColumn("spans", once(
+        blocks_of(text), lambda b: F.sort_array(F.concat(*(spans_of(text, b, k) for k in KINDS)))))
 
 
 def redact(text: Column) -> Column:
     """The text with a placeholder such as ``[EMAIL]`` for each span; null stays null.
 
-    The control character U+0001 becomes U+0002 in texts that have it.
+    Until all kinds are done, ``HIDDEN`` characters stand for a span, as many as it has,
+    so that places and nearby words are always those of the text itself. In texts that
+    have them, U+0001 becomes U+0002 and the ``HIDDEN`` characters become U+FFFD.
     """
-    def without(text: Column, kind: str) -> Column:
-        def replaced(pieces: Column) -> Column:
+    def without(text: Column, blocks: Column, kind: str) -> Column:
+        first, rest = HIDDEN[KINDS.index(kind)], HIDDEN[-1]
+
+        def hidden(pieces: Column, counts: Callable[[Column, Column], Column]) -> Column:
             return F.array_join(F.transform(pieces, lambda p, i: F.when(
-                (i % 2 == 1) & (score(kind, p, F.get(pieces, i - 1)) >= LEAST_SCORE), f"[{kind.upper()}]")
-                .otherwise(p)), "")
+                (i % 2 == 1) & counts(p, i), F.rpad(F.lit(first), F.length(p), F.lit(rest))).otherwise(p)), "")
+
+        def replaced(pieces: Column) -> Column:
+            if WORTH[kind] >= LEAST_SCORE:
+                return hidden(pieces, lambda p, i: confirmed(kind, p))
+            return once(places(pieces), lambda a: hidden(pieces, lambda p, i: score(
+                kind, p, nearby(blocks, F.get(a, i), F.get(a, i + 1))) >= LEAST_SCORE))
+
         return once(marked_pieces(text, kind), lambda p: F.when(F.size(p) > 1, replaced(p)).otherwise(p[0]))
 
-    return reduce(without, KINDS, text)
+    def named(text: Column) -> Column:
+        return reduce(lambda t, k: F.regexp_replace(t, f"{HIDDEN[KINDS.index(k)]}{HIDDEN[-1]}*", f"[{k.upper()}]"), KINDS, text)
+
+    plain = F.translate(text, HIDDEN, "\ufffd" * len(HIDDEN))
+    return once(blocks_of(plain), lambda b: named(reduce(lambda t, k: without(t, b, k), KINDS, plain)))
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -237,3 +237,15 @@ def test_encoded_rows_keep_the_mix(spark, scratch):
     found = spark.read.parquet(f"{scratch}/encoded").orderBy("slot", "place").collect()
     assert [r.doc_id for r in found] == mixed
     assert len({r.slot for r in found}) > 3
+
+
+def test_words_around_a_number_count_wherever_they_stand(spark):
+    # Made-up numbers.
+    filler = "x" * 3000
+    cases = {"SSN: 078-05-1120, 219-09-9999": "SSN: [SSN], [SSN]", "078-05-1120 (SSN)": "[SSN] (SSN)",
+             f"{filler} ssn 078-05-1120 {filler}": f"{filler} ssn [SSN] {filler}", "tax@b.org 078-05-1120": "[EMAIL] [SSN]",
+             f"ssn {'x' * 40} 078-05-1120 {'x' * 40} ssn": None, "078-05-1120": None}
+    docs = spark.createDataFrame([*enumerate(cases)], "doc_id long, text string")
+    for r in personal_data.find(docs).withColumn("redacted", personal_data.redact(F.col("text"))).collect():
+        assert r.redacted == (cases[r.text] or r.text)
+        assert len(r.spans) == r.redacted.count("[")
