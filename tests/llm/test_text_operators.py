@@ -249,3 +249,12 @@ def test_words_around_a_number_count_wherever_they_stand(spark):
     for r in personal_data.find(docs).withColumn("redacted", personal_data.redact(F.col("text"))).collect():
         assert r.redacted == (cases[r.text] or r.text)
         assert len(r.spans) == r.redacted.count("[")
+
+
+def test_ibans_end_where_their_country_ends_them(spark):
+    # Published example numbers; the words around them are made up.
+    cases = {"BE68 5390 0754 7034 EUR 50": "[IBAN] EUR 50", "BE68 5390 0754 7034 BE68539007547034": "[IBAN] [IBAN]",
+             "ES91 2100 0418 4502 0005 1332 BBVA": "[IBAN] BBVA", "NO93 8601 1117 947 NOK": "[IBAN] NOK",
+             "GB82 WEST 1234 5698 7654 32": "[IBAN]", "BE68 5390 0754 7035": "BE68 5390 0754 7035"}
+    docs = spark.createDataFrame([(x,) for x in cases], "text string")
+    assert {r.text: r.redacted for r in docs.withColumn("redacted", personal_data.redact(F.col("text"))).collect()} == cases
