@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexoverlap.llm.common import read
+from lexoverlap.llm.common import once, read
 
 MARK = "\x01"
 LEAST_SCORE = 0.5
@@ -79,11 +79,6 @@ BASE = 4
 HIDDEN = "".join(chr(0xFDD0 + k) for k in range(len(KINDS) + 1))
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def passes_luhn(digits: Column) -> Column:
     """Whether up to 19 digits pass the Luhn check."""
     def total(d: Column) -> Column:

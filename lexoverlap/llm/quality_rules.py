@@ -7,10 +7,10 @@ Then lines count across documents. A line is normalised (lower case, one zero
 for each number, one space for white space) and hashed, and the distinct
 documents holding it are counted for each host. A line in more than
 ``MAX_DOCUMENTS`` documents and more than ``MAX_SHARE`` of the documents of its
-host is boilerplate. A document is depleted, and so rejected, if fewer than ten
-words or less than ``LEAST_LEFT`` of its words are left without such lines.
+host is boilerplate and is removed from its documents. A document is depleted, and
+so rejected, if fewer than ten words or less than ``LEAST_LEFT`` of its words are left.
 
-Null texts have no words; a null host is a host of its own.
+Null texts have no words and stay null; a null host is a host of its own.
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexoverlap.llm.common import map_texts, read, slices
+from lexoverlap.llm.common import map_texts, once, read, slices
 from lexoverlap.session import run_dir
 
 LEAST_WORDS = 10
@@ -63,19 +63,21 @@ def repeated_lines(lines: list[str]) -> int:
     return len(with_words) - len(set(with_words))
 
 
-def line_hashes(lines: list[str]) -> dict[int, int]:
-    """For each distinct normalised line with a word: its hash, and the words in all its copies."""
-    out: dict[int, int] = {}
-    for line in lines:
+def line_hashes(lines: list[str]) -> list[dict]:
+    """Each distinct normalised line with a word: its ``hash``, the ``words`` in all its copies, and where they stand (``at``)."""
+    out: dict[int, dict] = {}
+    for at, line in enumerate(lines):
         words = line.lower().encode().split()
         if words:
             key = xxhash.xxh64_intdigest(NUMBER.sub(b"0", b" ".join(words))) - (1 << 63)
-            out[key] = out.get(key, 0) + len(words)
-    return out
+            found = out.setdefault(key, {"hash": key, "words": 0, "at": []})
+            found["words"] += len(words)
+            found["at"].append(at)
+    return [*out.values()]
 
 
 def measures(docs: DataFrame) -> DataFrame:
-    """``doc_id, host``, the base figures, and ``lines`` (``hash, words`` of each distinct line)."""
+    """``key, host``, the base figures, and ``lines`` (``hash, words, at`` of each distinct line)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             rows = []
@@ -83,46 +85,59 @@ def measures(docs: DataFrame) -> DataFrame:
                 text = text or ""
                 words, lines = text.encode().split(), text.split("\n")
                 rows.append((len(words), len(text) - sum(map(text.count, SPACE)), sum(map(text.count, SYMBOLS)),
-                             repeated_lines(lines), repeated_words(words), [*line_hashes(lines).items()]))
+                             repeated_lines(lines), repeated_words(words), line_hashes(lines)))
             columns = list(zip(*rows))
-            lines_type = pa.list_(pa.struct([("hash", pa.int64()), ("words", pa.int64())]))
+            lines_type = pa.list_(pa.struct([("hash", pa.int64()), ("words", pa.int64()), ("at", pa.list_(pa.int32()))]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(part["doc_id"], pa.int64()), pa.array(part["host"], pa.string()),
+                [pa.array(part["key"], pa.binary()), pa.array(part["host"], pa.string()),
                  *(pa.array(c, pa.int64()) for c in columns[:5]),
-                 pa.array([[{"hash": h, "words": n} for h, n in x] for x in columns[5]], lines_type)],
-                names=["doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"])
+                 pa.array(columns[5], lines_type)],
+                names=["key", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"])
 
     return map_texts(
-        docs.select(F.col("doc_id").cast("long"), "host", "text"), run,
-        "doc_id long, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-        "n_repeat_words long, lines array<struct<hash:long,words:long>>")
+        docs.select("key", "host", "text"), run,
+        "key binary, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+        "n_repeat_words long, lines array<struct<hash:long,words:long,at:array<int>>>")
+
+
+def without_lines(text: Column, removed: Column) -> Column:
+    """The text without the lines at the places ``removed``."""
+    def left(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        return F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
+
+    return F.when(removed.isNull(), text).otherwise(once(F.split(text, "\n", -1), left))
 
 
 def assess(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, max_share: float = MAX_SHARE,
            least_left: float = LEAST_LEFT) -> DataFrame:
-    """One row for each row of ``docs`` (``doc_id, host, text``): the figures and ``kept``.
+    """One row for each row of ``docs`` (``doc_id, host, text``): the figures, ``kept`` and the cleaned ``text``.
 
     Besides the base figures: ``n_common_words`` (words in lines that the host
-    repeats), ``base_failed`` and ``kept``.
+    repeats), ``base_failed`` and ``kept``. ``text`` is the text without those lines.
     """
     spark = docs.sparkSession
     path = run_dir(spark, "quality-measures")
+    # Equal texts of a host have equal figures and lose the same lines, so the text itself is the key.
+    keyed = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.concat(F.lit("="), "host"), F.lit("")).alias("host"),
+                        "text", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("key"))
     # Stored once, as both the counts and the verdicts come from it; the row number is fixed by that.
-    measures(docs).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    measures(keyed).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     stored = spark.read.parquet(path)
-    host = F.coalesce(F.concat(F.lit("="), "host"), F.lit("")).alias("host")
-    lines = stored.select("row", host, F.inline("lines"))
-    sizes = stored.groupBy(host).agg(F.count(F.lit(1)).alias("documents"))
+    lines = stored.select("row", "host", F.inline("lines"))
+    sizes = stored.groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
     common = (lines.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_documents)
               .join(sizes, "host").where(F.col("n") > max_share * F.col("documents")).select("host", "hash"))
-    removed = (lines.join(common, ["host", "hash"]).groupBy("row").agg(F.sum("words").alias("n_common_words")))
+    removed = (lines.join(common, ["host", "hash"]).groupBy("row")
+               .agg(F.sum("words").alias("n_common_words"), F.flatten(F.collect_list("at")).alias("removed")))
     left = F.col("n_words") - F.col("n_common_words")
     base_failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return (stored.drop("lines", "host").join(removed, "row", "left").drop("row")
-            .fillna(0, ["n_common_words"]).withColumn("base_failed", base_failed)
-            .withColumn("kept", ~F.col("base_failed") & (left >= LEAST_WORDS) & (left >= least_left * F.col("n_words")))
+    verdicts = (stored.drop("lines").join(removed, "row", "left").drop("row").dropDuplicates(["host", "key"])
+                .fillna(0, ["n_common_words"]).withColumn("base_failed", base_failed)
+                .withColumn("kept", ~F.col("base_failed") & (left >= LEAST_WORDS) & (left >= least_left * F.col("n_words"))))
+    return (keyed.join(verdicts, ["host", "key"])
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    "base_failed", "kept", "n_common_words"))
+                    "base_failed", "kept", "n_common_words", without_lines(F.col("text"), F.col("removed")).alias("text")))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -258,3 +258,13 @@ def test_ibans_end_where_their_country_ends_them(spark):
              "GB82 WEST 1234 5698 7654 32": "[IBAN]", "BE68 5390 0754 7035": "BE68 5390 0754 7035"}
     docs = spark.createDataFrame([(x,) for x in cases], "text string")
     assert {r.text: r.redacted for r in docs.withColumn("redacted", personal_data.redact(F.col("text"))).collect()} == cases
+
+
+def test_lines_that_a_host_repeats_are_removed(spark):
+    own = " ".join(f"own{k}" for k in range(12))
+    pages = [(i, "h", f"Menu {i}\n\n{own} {'x' * i}\nmenu  7\nlast{'y' * i}") for i in range(30)]
+    pages += [(99, "other", f"Menu 1\n{own}"), (100, "h", None), (101, "h", "Menu 1"), (102, "h", pages[3][2])]
+    found = quality_rules.assess(spark.createDataFrame(pages, "doc_id long, host string, text string")).collect()
+    expected = {i: f"\n{own} {'x' * i}\nlast{'y' * i}" for i in range(30)}
+    assert {r.doc_id: r.text for r in found} == expected | {99: pages[30][2], 100: None, 101: "", 102: expected[3]}
+    assert {r.doc_id for r in found if not r.kept} == {100, 101}
