@@ -6,8 +6,9 @@ its words in five-word windows that the document repeats.
 Then lines count across documents. A line is normalised (lower case, one zero
 for each number, one space for white space) and hashed, and the distinct
 documents holding it are counted for each host. A line in more than
-``MAX_DOCUMENTS`` documents and more than ``MAX_SHARE`` of the documents of its
-host is boilerplate and is removed from its documents. A document is depleted, and
+``MAX_DOCUMENTS`` documents of its host is boilerplate and is removed from them. A
+line of fewer than ``LONG_LINE`` different words can repeat by chance, so it must
+also be in more than ``MAX_SHARE`` of the documents. A document is depleted, and
 so rejected, if fewer than ten words or less than ``LEAST_LEFT`` of its words are left.
 
 Null texts have no words and stay null; a null host is a host of its own.
@@ -33,6 +34,7 @@ SYMBOLS = "#*$%&|<>"
 SPACE = " \t\n\x0b\f\r"
 MAX_DOCUMENTS = 20
 MAX_SHARE = 0.002
+LONG_LINE = 8
 LEAST_LEFT = 0.3
 NUMBER = re.compile(rb"[0-9]+")
 
@@ -64,20 +66,24 @@ def repeated_lines(lines: list[str]) -> int:
 
 
 def line_hashes(lines: list[str]) -> list[dict]:
-    """Each distinct normalised line with a word: its ``hash``, the ``words`` in all its copies, and where they stand (``at``)."""
+    """Each distinct normalised line with a word: its ``hash``, the ``words`` in all its copies, where they stand (``at``), and if it is ``long``."""
     out: dict[int, dict] = {}
     for at, line in enumerate(lines):
         words = line.lower().encode().split()
         if words:
-            key = xxhash.xxh64_intdigest(NUMBER.sub(b"0", b" ".join(words))) - (1 << 63)
-            found = out.setdefault(key, {"hash": key, "words": 0, "at": []})
+            normal = NUMBER.sub(b"0", b" ".join(words))
+            key = xxhash.xxh64_intdigest(normal) - (1 << 63)
+            found = out.get(key)
+            if found is None:
+                long = len(words) >= LONG_LINE and len(set(normal.split())) >= LONG_LINE
+                found = out[key] = {"hash": key, "words": 0, "at": [], "long": long}
             found["words"] += len(words)
             found["at"].append(at)
     return [*out.values()]
 
 
 def measures(docs: DataFrame) -> DataFrame:
-    """``key, host``, the base figures, and ``lines`` (``hash, words, at`` of each distinct line)."""
+    """``key, host``, the base figures, and ``lines`` (``hash, words, at, long`` of each distinct line)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             rows = []
@@ -87,7 +93,8 @@ def measures(docs: DataFrame) -> DataFrame:
                 rows.append((len(words), len(text) - sum(map(text.count, SPACE)), sum(map(text.count, SYMBOLS)),
                              repeated_lines(lines), repeated_words(words), line_hashes(lines)))
             columns = list(zip(*rows))
-            lines_type = pa.list_(pa.struct([("hash", pa.int64()), ("words", pa.int64()), ("at", pa.list_(pa.int32()))]))
+            lines_type = pa.list_(pa.struct([("hash", pa.int64()), ("words", pa.int64()), ("at", pa.list_(pa.int32())),
+                                             ("long", pa.bool_())]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(part["key"], pa.binary()), pa.array(part["host"], pa.string()),
                  *(pa.array(c, pa.int64()) for c in columns[:5]),
@@ -97,7 +104,7 @@ def measures(docs: DataFrame) -> DataFrame:
     return map_texts(
         docs.select("key", "host", "text"), run,
         "key binary, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-        "n_repeat_words long, lines array<struct<hash:long,words:long,at:array<int>>>")
+        "n_repeat_words long, lines array<struct<hash:long,words:long,at:array<int>,long:boolean>>")
 
 
 def without_lines(text: Column, removed: Column) -> Column:
@@ -126,8 +133,8 @@ def assess(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, max_share: float
     stored = spark.read.parquet(path)
     lines = stored.select("row", "host", F.inline("lines"))
     sizes = stored.groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
-    common = (lines.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_documents)
-              .join(sizes, "host").where(F.col("n") > max_share * F.col("documents")).select("host", "hash"))
+    common = (lines.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n"), F.max("long").alias("long")).where(F.col("n") > max_documents)
+              .join(sizes, "host").where(F.col("long") | (F.col("n") > max_share * F.col("documents"))).select("host", "hash"))
     removed = (lines.join(common, ["host", "hash"]).groupBy("row")
                .agg(F.sum("words").alias("n_common_words"), F.flatten(F.collect_list("at")).alias("removed")))
     left = F.col("n_words") - F.col("n_common_words")

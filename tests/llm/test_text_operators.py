@@ -268,3 +268,10 @@ def test_lines_that_a_host_repeats_are_removed(spark):
     expected = {i: f"\n{own} {'x' * i}\nlast{'y' * i}" for i in range(30)}
     assert {r.doc_id: r.text for r in found} == expected | {99: pages[30][2], 100: None, 101: "", 102: expected[3]}
     assert {r.doc_id for r in found if not r.kept} == {100, 101}
+
+
+def test_long_repeated_lines_are_removed_from_hosts_of_any_size(spark):
+    notice = "all rights to this page belong to its publisher alone"
+    pages = [(i, "h", f"own{'x' * i}\n{notice}\nread on\n1 2 3 4 5 6 7 8 {i}" if i < 30 else "other") for i in range(60)]
+    found = quality_rules.assess(spark.createDataFrame(pages, "doc_id long, host string, text string"), max_share=0.6)
+    assert {r.text for r in found.where("doc_id < 30").collect()} == {f"own{'x' * i}\nread on\n1 2 3 4 5 6 7 8 {i}" for i in range(30)}
