@@ -3,7 +3,7 @@
 The tokenizer splits a text at white space, and merges bytes only inside a
 piece. Chunks between white space are encoded once and remembered. A chunk with
 no split point for a long stretch is cut into parts of equal size; the parts
-are encoded in parallel and joined pairwise as a tree. At each join a growing
+are encoded in parallel threads and joined pairwise as a tree. At each join a growing
 window around the cut is encoded again until it gives the same token as the
 left part on its left edge and as the right part on its right edge. Every pair
 of neighbouring tokens then stands in some valid encoding, which makes the whole
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 from tokenizers import Tokenizer, pre_tokenizers
 
-from lexoverlap.llm.common import ROWS_AT_ONCE, map_texts, read, tokenizer, tokenizer_file
+from lexoverlap.llm.common import ROWS_AT_ONCE, map_texts, read, tokenizer, tokenizer_file, tokenizer_threads
 
 LONG = 1024
 PART = 512
@@ -100,7 +100,8 @@ class Bpe:
         if len(piece) <= PART:
             return end.encode(piece).ids
         cuts = list(range(0, len(piece), PART))
-        parts = [e.ids for e in inner.encode_batch([piece[a:a + PART] for a in cuts[:-1]])]
+        with tokenizer_threads():
+            parts = [e.ids for e in inner.encode_batch([piece[a:a + PART] for a in cuts[:-1]])]
         parts.append(end.encode(piece[cuts[-1]:]).ids)
         while len(parts) > 1:
             last = len(parts) - 2

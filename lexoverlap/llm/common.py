@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,6 +72,16 @@ def tokenizer(tokenizer_json: str) -> Tokenizer:
     return Tokenizer.from_str(tokenizer_json)
 
 
+@contextmanager
+def tokenizer_threads() -> Iterator[None]:
+    """Lets tokenizers encode a batch in threads, for the rare one that would hold up its task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "true"
+    try:
+        yield
+    finally:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling job has written itself in this run."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -7,6 +7,8 @@ columns whose names the operators use themselves.
 import hashlib
 import os
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pytest
@@ -275,3 +277,20 @@ def test_long_repeated_lines_are_removed_from_hosts_of_any_size(spark):
     pages = [(i, "h", f"own{'x' * i}\n{notice}\nread on\n1 2 3 4 5 6 7 8 {i}" if i < 30 else "other") for i in range(60)]
     found = quality_rules.assess(spark.createDataFrame(pages, "doc_id long, host string, text string"), max_share=0.6)
     assert {r.text for r in found.where("doc_id < 30").collect()} == {f"own{'x' * i}\nread on\n1 2 3 4 5 6 7 8 {i}" for i in range(30)}
+
+
+def test_parts_of_long_text_are_encoded_in_threads():
+    # A process of its own, as threads once started stay.
+    code = """if True:
+        import os
+        from lexoverlap.llm import bpe_text
+        from lexoverlap.llm.common import tokenizer_file
+        bpe = bpe_text.Bpe(tokenizer_file("word_bpe_49k.json"))
+        counts = []
+        for text in ("some short words", "ab" * 50_000):
+            bpe.encode(text)
+            counts.append(len(os.listdir("/proc/self/task")))
+        print(*counts)"""
+    env = os.environ | {"RAYON_NUM_THREADS": "3"}
+    short, long = map(int, subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, check=True).stdout.split())
+    assert long >= short + 2
