@@ -12,15 +12,17 @@ from lexoverlap.streaming.sources import line_stream
 from tests.oracle import rows
 
 
-def test_streaming_word_counts_equal_batch(spark, data_root, scratch):
-    tables = f"{data_root}/sf0.001"
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_streaming_word_counts_equal_batch(spark, data_root, scratch, folder):
+    tables = f"{data_root}/{folder}"
     got = W.streaming_word_counts(spark, tables, out_dir=scratch).toPandas()
     want = corpus_stats.corpus_word_counts(spark, tables).toPandas()[got.columns]
     assert rows(got) == rows(want)
 
 
-def test_streaming_top_common_words_equal_batch(spark, data_root, scratch):
-    tables = f"{data_root}/sf0.001"
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_streaming_top_common_words_equal_batch(spark, data_root, scratch, folder):
+    tables = f"{data_root}/{folder}"
     got = W.streaming_top_common_words(spark, tables, out_dir=scratch).toPandas()
     want = common.top_common_words(spark, tables).toPandas()
     assert rows(got) == rows(want)
@@ -60,10 +62,29 @@ def test_word_counts_over_part_files_with_restarts(spark, parts, monkeypatch):
     for k in range(3):
         deliver(k)
         W.start_word_counts(spark, line_stream(spark, tables), inputs.files(spark, tables), f"{tables}/out").awaitTermination()
-    assert values(W.latest_values(spark, f"{tables}/out", ["corpus", "word"])) == [
+    assert values(W.current_counts(spark, f"{tables}/out")) == [
         ("1", "a", "3"), ("1", "b", "2"), ("1", "c", "1"), ("1", "late", "1"), ("2", "a", "1"), ("2", "c", "1"), ("2", "d", "1")]
 
 
+def test_earliest_of_differing_copies_counts(spark, scratch, monkeypatch):
+    """The copies are made up for the test; within one part file and across restarts they come in any order."""
+    from datetime import datetime, timedelta, timezone
+    start = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    monkeypatch.setattr(W, "COMPACT_EVERY", 2)
+    spark.createDataFrame([(1, 1, "x", "en", start), (2, 2, "y", "en", start)], CORPUS_FILES).write.parquet(f"{scratch}/corpus_files.parquet")
+    deliveries = [[(1, 1, "c c", 5), (1, 1, "b", 3), (2, 1, None, 1), (3, 2, "stays", 2), (4, 9, "unknown file", 4)],
+                  [(1, 2, "a", 2), (2, 1, "late", 2), (3, 2, "stays", 2), (4, 1, "found", 3)],
+                  [(1, 1, "d", 4), (3, 2, "stays", 1), (3, 1, "moves", 0)]]
+    expected = [[("1", "b", "1"), ("2", "stays", "1")], [("1", "found", "1"), ("2", "a", "1"), ("2", "stays", "1")],
+                [("1", "found", "1"), ("1", "moves", "1"), ("2", "a", "1")]]
+    for rows_, want in zip(deliveries, expected):
+        lines = [(i, f, 1, text, start, start + timedelta(hours=h)) for i, f, text, h in rows_]
+        spark.createDataFrame(lines, CORPUS_LINES).coalesce(1).write.mode("append").parquet(f"{scratch}/corpus_lines.parquet")
+        W.start_word_counts(spark, line_stream(spark, scratch), inputs.files(spark, scratch), f"{scratch}/out").awaitTermination()
+        assert values(W.current_counts(spark, f"{scratch}/out")) == want
+        assert values(corpus_stats.corpus_word_counts(spark, scratch).select("corpus", "word", "cnt")) == want
+
+
 def test_daily_counts_over_part_files_with_restarts(spark, parts):
     tables, deliver = parts
     emitted = []
