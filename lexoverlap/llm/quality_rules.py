@@ -129,7 +129,7 @@ def assess(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, max_share: float
     keyed = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.concat(F.lit("="), "host"), F.lit("")).alias("host"),
                         "text", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("key"))
     # Stored once, as both the counts and the verdicts come from it; the row number is fixed by that.
-    measures(keyed).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    measures(keyed).withColumn("row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     stored = spark.read.parquet(path)
     lines = stored.select("row", "host", F.inline("lines"))
     sizes = stored.groupBy("host").agg(F.count(F.lit(1)).alias("documents"))

@@ -20,8 +20,8 @@ Null texts count as empty. Null ``doc_id`` values come first; rows with equal
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,15 +30,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexoverlap.llm.common import map_texts, read, remove_own, slices, tokenizer, tokenizer_file
+from lexoverlap.llm.word_model import EACH_BYTE, scrambled, word_keys
 from lexoverlap.session import run_dir
 
 END_ID = 0
 BLOCK_IDS = 1 << 18
-CACHED_CHUNKS = 400_000
+CACHED_WORDS = 300_000
 LENGTHS = np.array([[(c >> s & 3) + 1 for s in (0, 2, 4, 6)] for c in range(256)], dtype=np.int64)
 
-# White space next to white space, or separators that regular expressions class differently.
-IRREGULAR = re.compile("\\s\\s|[\x02\x1c-\x1f]|<\\|")
+# After a letter, each of these marks at a word's end is a piece of its own.
+CLOSING = b".,;:!?"
+IS_CLOSING = np.isin(np.arange(256), [*CLOSING])
+IS_LETTER = np.array([bytes([c]).isalpha() for c in range(256)])
 
 
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
@@ -64,59 +67,118 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out
 
 
+def regular(text: str) -> bool:
+    """Whether single spaces and line breaks, and no other white space, stand between words, with nothing like a special token."""
+    words = text.split()
+    white = len(text) - sum(map(len, words))
+    return bool(words) and white == len(words) - 1 == text.count(" ") + text.count("\n") and "<|" not in text
+
+
 class ChunkEncoder:
-    """Encodes texts like the tokenizer, encoding each repeated chunk once.
+    """Encodes texts like the tokenizer, encoding each repeated word once.
 
     In byte-level BPE a space before a visible character always begins a new
-    piece, and so does a line break between visible characters. The chunks
-    between these places can be encoded apart and remembered. Texts with
-    other white space or with special tokens go to the tokenizer whole.
+    piece, and so does a line break between visible characters. So the ids of a word depend
+    only on the white space beside it. They are remembered by a 64-bit hash, and numpy
+    puts a text's ids together. Texts with other white space or with special tokens go to the
+    tokenizer whole.
+
+    ``kind`` is the type of the ids. New words are encoded in one go with a special token between them.
     """
 
-    def __init__(self, tokenizer_json: str):
-        self.tokenizer = tokenizer(tokenizer_json)
-        self.known: dict[str, bytes] = {}
-
-    def ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype="<u4") for e in
-                self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, text: str) -> np.ndarray:
-        if not text:
-            return np.zeros(0, dtype="<u4")
-        if IRREGULAR.search(text):
-            return self.ids([text])[0]
-        # A leading \x02 marks a chunk that no space precedes.
-        chunks = ("\x02" + text.replace("\n", " \x02\n \x02")).split(" ")
-        new = list(set(chunks).difference(self.known))
+    def __init__(self, tokenizer_json: str, kind: str):
+        self.tokenizer, self.kind = tokenizer(tokenizer_json), kind
+        self.between = next((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special)
+        self.known: dict[int, bytes] = {}
+        self.older: dict[int, bytes] = {}
+        self.closing = {c: self.ids(chr(c)).tobytes() for c in CLOSING}
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=self.kind)
+
+    def remember(self, keys: list[int], words: list[bytes], marks: list[int]) -> None:
+        """Encode words, each with the white space that belongs to it, and a closing mark (0: none) after it."""
+        own = dict.fromkeys(words, b"")
+        number, between = self.between
+        ids = self.ids(between.encode().join(own).decode())
+        size, data = ids.itemsize, ids.tobytes()
+        upto = [-size, *(np.flatnonzero(ids == number) * size).tolist(), len(data)]
+        own = dict(zip(own, [data[begin + size:end] for begin, end in pairwise(upto)], strict=True))
+        self.known.update(zip(keys, [own[w] + self.closing[m] if m else own[w] for w, m in zip(words, marks)]))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
+        usual = [t for t in texts if regular(t)]
+        found = iter(self.encode_words([t.encode() for t in usual]) if usual else ())
+        plain = iter(usual)
+        after = next(plain, None)
+        out = []
+        for t in texts:
+            if t is after:
+                out.append(next(found))
+                after = next(plain, None)
+            else:
+                out.append(self.ids(t).tobytes())
+        return out
+
+    def encode_words(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of texts that are ``regular``."""
+        joined = b"\n".join(texts) + b"\n"
+        letters = np.frombuffer(joined, np.uint8)
+        keys, begins = word_keys(letters, EACH_BYTE)
+        ends = np.append(begins[1:] - 1, len(letters) - 1)
+        first = np.searchsorted(begins, np.cumsum([0, *(len(t) + 1 for t in texts)]))
+        spaced, broken = letters[begins - 1] == 32, letters[ends] == 10
+        broken[first[1:] - 1] = False
+        keys = scrambled(keys.view(np.uint64) + spaced.astype(np.uint64) + 2 * broken.astype(np.uint64)).view(np.int64)
+        own, at, which = np.unique(keys, return_index=True, return_inverse=True)
+        if len(self.known) > CACHED_WORDS:
+            # Words not used for long are forgotten.
+            self.known, self.older = {}, self.known
+        numbers = own.tolist()
+        again = [key for key in numbers if key in self.older and key not in self.known]
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        new = [i for i, key in enumerate(numbers) if key not in self.known]
         if new:
-            if len(self.known) > CACHED_CHUNKS:
-                self.known.clear()
-                new = list(set(chunks))
-            plain = [c[1:] if c[:1] == "\x02" else " " + c for c in new]
-            self.known.update(zip(new, (x.tobytes() for x in self.ids(plain))))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), dtype="<u4")
+            begin, end = (begins - spaced)[at[new]], (ends + broken)[at[new]]
+            marks = letters[end - 1] * (IS_CLOSING[letters[end - 1]] & IS_LETTER[letters[end - 2]] & (end - begin > 1))
+            places = zip(begin.tolist(), (end - (marks > 0)).tolist())
+            self.remember([numbers[i] for i in new], [joined[a:b] for a, b in places], marks.tolist())
+        each = [self.known[key] for key in numbers]
+        sizes = np.fromiter(map(len, each), np.int64, len(each)) // int(self.kind[-1])
+        lengths, starts = sizes[which], (np.cumsum(sizes) - sizes)[which]
+        upto = np.cumsum(lengths)
+        ids = np.frombuffer(b"".join(each), self.kind)[np.arange(int(upto[-1])) + np.repeat(starts - upto + lengths, lengths)]
+        edges = np.append(0, upto)[first].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(edges, edges[1:])]
+
+
+def id_kind(tokenizer_json: str) -> str:
+    """The smallest type that holds every id of the vocabulary."""
+    return "<u2" if tokenizer(tokenizer_json).get_vocab_size() <= 1 << 16 else "<u4"
 
 
 def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
-    """``doc_id, ids``: the ids of each whole text and the end id, as little-endian 32-bit integers."""
+    """``doc_id, ids``: the ids of each whole text and the end id, as little-endian integers of ``id_kind``."""
+    kind = id_kind(tokenizer_json)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(tokenizer_json)
-        end = np.array([END_ID], dtype="<u4").tobytes()
+        encoder = ChunkEncoder(tokenizer_json, kind)
+        end = np.array([END_ID], dtype=kind).tobytes()
         for part in slices(batches):
-            ids = [encoder.encode(t or "").tobytes() + end for t in part["text"]]
+            ids = [x + end for x in encoder.encode([t or "" for t in part["text"]])]
             yield pa.RecordBatch.from_pydict({"doc_id": pa.array(part["doc_id"], pa.int64()),
                                               "ids": pa.array(ids, pa.binary())})
 
     return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, ids binary")
 
 
-def id_counts(encoded: DataFrame) -> DataFrame:
-    """``id, n``: how often each id occurs; every task sends one row for an id at most."""
+def id_counts(encoded: DataFrame, kind: str) -> DataFrame:
+    """``id, n``: how often each id of the type ``kind`` occurs; every task sends one row for an id at most."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, dtype=np.int64)
         for part in slices(batches):
-            found = np.bincount(np.frombuffer(b"".join(part["ids"]), dtype="<u4"))
+            found = np.bincount(np.frombuffer(b"".join(part["ids"]), dtype=kind))
             if len(found) > len(total):
                 total, found = found, total
             total[:len(found)] += found
@@ -128,12 +190,12 @@ def id_counts(encoded: DataFrame) -> DataFrame:
 
 def write_token_files(docs: DataFrame, tokenizer_json: str, path: str) -> None:
     """Write the ids of ``docs`` (``doc_id, text``) to new files under ``path``."""
-    spark = docs.sparkSession
+    spark, kind = docs.sparkSession, id_kind(tokenizer_json)
     plain = f"{path}/plain"
     encode(docs, tokenizer_json).write.option("compression", "zstd").parquet(plain)
     encoded = spark.read.parquet(plain)
     # One row for each id of the vocabulary at most.
-    by_count = [r.id for r in id_counts(encoded).orderBy(F.desc("n"), "id").collect()]
+    by_count = [r.id for r in id_counts(encoded, kind).orderBy(F.desc("n"), "id").collect()]
     spark.createDataFrame(list(enumerate(by_count)), "rank long, id long").coalesce(1).write.parquet(f"{path}/ranks")
     rank_of = np.zeros(max(by_count, default=0) + 1, dtype=np.uint32)
     rank_of[np.array(by_count, dtype=np.int64)] = np.arange(len(by_count))
@@ -143,19 +205,19 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str) -> None:
         held: list[tuple[int, bytes]] = []
 
         def row() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(x for _, x in held), dtype="<u4")
+            ids = np.frombuffer(b"".join(x for _, x in held), dtype=kind)
             control, data = pack(rank_of[ids])
             return pa.RecordBatch.from_pydict({
                 "shard": pa.array([shard], pa.int32()), "first": pa.array([first], pa.int64()),
                 "doc_ids": pa.array([[d for d, _ in held]], pa.list_(pa.int64())),
-                "lengths": pa.array([[len(x) // 4 for _, x in held]], pa.list_(pa.int64())),
+                "lengths": pa.array([[len(x) // ids.itemsize for _, x in held]], pa.list_(pa.int64())),
                 "control": pa.array([control], pa.binary()), "data": pa.array([data], pa.binary())})
 
         size = 0
         for part in slices(batches):
             for doc in zip(part["doc_id"], part["ids"]):
                 held.append(doc)
-                size += len(doc[1]) // 4
+                size += len(doc[1]) // int(kind[-1])
                 if size >= BLOCK_IDS:
                     yield row()
                     first, size, held = first + size, 0, []

@@ -70,7 +70,8 @@ class Tables(NamedTuple):
 
 BLANK = np.isin(np.arange(256), [*b" \t\n\v\f\r"])
 # A random number for each byte; capitals A to Z have those of their small letters.
-BYTE_VALUES = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64)[np.frombuffer(bytes(range(256)).lower(), np.uint8)]
+EACH_BYTE = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64)
+BYTE_VALUES = EACH_BYTE[np.frombuffer(bytes(range(256)).lower(), np.uint8)]
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
@@ -79,8 +80,8 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return mixed ^ mixed >> np.uint64(29)
 
 
-def word_keys(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the words in an array of bytes, and where they begin.
+def word_keys(text: np.ndarray, of_byte: np.ndarray = BYTE_VALUES) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words in an array of bytes, and where they begin; ``of_byte`` has a number for each byte.
 
     A hash is the sum of its bytes' values, each times a power of an odd number for its place in the word.
     """
@@ -92,7 +93,7 @@ def word_keys(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     lengths = ends - begins
     powers = np.cumprod(np.append(np.uint64(1), np.full(int(lengths.max()), 0xD6E8FEB86659FD95, np.uint64)))
     places = np.arange(int(lengths.sum())) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    values = BYTE_VALUES[text[inside]] * powers[places]
+    values = of_byte[text[inside]] * powers[places]
     return scrambled(np.add.reduceat(values, np.cumsum(lengths) - lengths)).view(np.int64), begins
 
 
