@@ -50,6 +50,8 @@ OUTSIDE = set("nav header footer aside form menu dialog ad ads advert advertisem
 # Elements that hold one block of text each.
 TEXT = INLINE | set("p li dt dd h1 h2 h3 h4 h5 h6 pre figcaption".split())
 WHOLE_PAGE = ("html", "body")
+# An element with more than this share of the page's text is no part of the page, whatever its class says.
+MOST = 0.9
 PRIOR_WORDS = 1000
 BASE = 1.0
 TAG = -0.3
@@ -57,45 +59,84 @@ STEEPEST = 6.0
 
 PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
-    rf"|<({'|'.join(SILENT)})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    rf"|<({'|'.join(SILENT)})(?=[\s/>])[^<>]*>.*?(?:</\1\s*>|\Z)"
+    # A tag that never closes ends before the next one, so no part of the page is read again for each tag.
+    r"|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 NAME = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 
 
 @dataclass
-class Block:
-    """A run of text between block elements, with the names around it and the tags before it.
+class Element:
+    """An element, the page parts that its class names, and what holds it.
 
-    ``element`` numbers the element that holds the block's paragraph, 0 for the whole page.
+    ``begin`` and ``end`` count the characters of text before its start and its end.
     """
 
-    names: frozenset[str]
-    inside: bool
+    tag: str
+    classes: frozenset[str]
+    above: Element | None
+    number: int
+    begin: int
+    end: int = 0
+    names: frozenset[str] = frozenset()
+    inside: bool = False
+    holder: int = 0
+
+    def __post_init__(self) -> None:
+        if self.above:
+            self.inside = self.above.inside or self.tag in LABELS
+            self.holder = self.above.holder if self.tag in TEXT or self.tag in WHOLE_PAGE else self.number
+
+
+@dataclass
+class Block:
+    """A run of text between block elements, in the innermost element ``within``, and the tags before it."""
+
+    within: Element
     tags: int
-    element: int
     pieces: list[str] = field(default_factory=list)
 
+    @property
+    def names(self) -> frozenset[str]:
+        """The names of the elements around the block."""
+        return self.within.names
+
+    @property
+    def inside(self) -> bool:
+        """Whether a marking element holds the block."""
+        return self.within.inside
+
+    @property
+    def element(self) -> int:
+        """The number of the element that holds the block's paragraph, 0 for the whole page."""
+        return self.within.holder
+
     def text(self) -> str:
         return " ".join(html.unescape("".join(self.pieces)).split())
 
 
 def blocks(page: str | None) -> list[Block]:
-    """The page's text blocks in order. ``inside`` says whether a marking element holds the block."""
+    """The page's text blocks in order."""
     page = page or ""
     out: list[Block] = []
-    open_elements: list[tuple[str, frozenset[str], int]] = []
-    tags, fresh, at = 0, True, 0
+    elements = [Element("", frozenset(), None, 0, 0)]
+    open_elements, open_tags = elements[:], Counter()
+    tags, fresh, at, seen = 0, True, 0, 0
 
     def text(piece: str) -> None:
-        nonlocal tags, fresh
+        nonlocal tags, fresh, seen
         if fresh and piece.strip():
-            names = frozenset().union(*(n for _, n, _ in open_elements))
-            element = next((k for t, _, k in reversed(open_elements) if t not in TEXT and t not in WHOLE_PAGE), 0)
-            out.append(Block(names, any(t in LABELS for t, _, _ in open_elements), tags, element))
+            out.append(Block(open_elements[-1], tags))
             tags, fresh = 0, False
         if not fresh:
             out[-1].pieces.append(piece)
+            seen += len(piece)
+
+    def close() -> None:
+        last = open_elements.pop()
+        last.end = seen
+        open_tags[last.tag] -= 1
 
     for m in PIECE.finditer(page):
         text(page[at:m.start()])
@@ -110,18 +151,26 @@ def blocks(page: str | None) -> list[Block]:
         if tag not in INLINE:
             fresh = True
         if closing:
-            found = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == tag), None)
-            if found is not None:
-                del open_elements[found:]
+            if open_tags[tag]:
+                while open_elements[-1].tag != tag:
+                    close()
+                close()
         elif tag not in EMPTY and not attributes.endswith("/"):
             if tag not in INLINE:
                 # A block ends what was left open in the paragraph before.
-                while open_elements and (open_elements[-1][0] in INLINE or open_elements[-1][0] == "p" or
-                                         tag == "li" == open_elements[-1][0]):
-                    open_elements.pop()
+                while open_elements[-1].tag in INLINE or open_elements[-1].tag == "p" or tag == "li" == open_elements[-1].tag:
+                    close()
             named = {w.lower() for n in NAMES.findall(attributes) for w in NAME.findall(max(n))} if attributes else ()
-            open_elements.append((tag, frozenset({tag, *named} - PLAIN), m.end()))
+            elements.append(Element(tag, frozenset(named), open_elements[-1], m.end(), seen))
+            open_elements.append(elements[-1])
+            open_tags[tag] += 1
     text(page[at:])
+    while open_elements:
+        close()
+    for e in elements[1:]:
+        classes = e.classes - OUTSIDE if e.end - e.begin > MOST * seen else e.classes
+        own = (classes | {e.tag}) - PLAIN
+        e.names = e.above.names if own <= e.above.names else e.above.names | own
     return out
 
 

@@ -5,7 +5,8 @@ transducers, each for one pattern, read a clause's classes and rewrite them:
 
 slur        a slur is an insult from its second use in a document on
 negation    an insult or harm word within three words after a negation is negated
-report      an insult or harm word after a reporting verb in its clause is reported
+report      an insult or harm word after a reporting verb is reported, in the verb's clause and in a quotation
+            that a comma or colon joins to it
 target      the clause's end says that a person is addressed or named
 insult      the clause's end says that an insult was heard
 threat      the clause's end says that harm to a target was heard
@@ -56,7 +57,9 @@ WORDS = {
 KINDS = ("threat", "insult at a target", "insult", "reported", "negated")
 PRIOR = {"threat": 7.0, "insult at a target": 7.0, "insult": 6.0, "reported": 2.0, "negated": 1.0}
 PRIOR_BIAS = -4.0
-TOKEN = re.compile(r"\w+|[.,;:!?\n]")
+# A comma or colon, then the opening mark of a quotation.
+QUOTATION = re.compile(r"[,:]\s*[\"'“„«‚‘]\s*(?=\w)")
+TOKEN = re.compile(QUOTATION.pattern + r"|\w+|[.,;:!?\n]")
 WORD = re.compile(r"\w+")
 
 Step = Callable[[object, str], tuple[object, str]]
@@ -71,7 +74,7 @@ def slur(heard: int, symbol: str) -> tuple[int, str]:
 def negation(left: int, symbol: str) -> tuple[int, str]:
     if symbol == "negation":
         return 3, "other"
-    if symbol.startswith("end"):
+    if symbol.startswith("end") or symbol == "quotation":
         return 0, symbol
     return max(0, left - 1), "negated" if left and symbol in ("insult", "harm") else symbol
 
@@ -79,6 +82,8 @@ def negation(left: int, symbol: str) -> tuple[int, str]:
 def report(heard: int, symbol: str) -> tuple[int, str]:
     if symbol == "report":
         return 1, "other"
+    if symbol == "quotation":
+        return heard, "other" if heard else "end"
     if symbol.startswith("end"):
         return 0, symbol
     return heard, "reported" if heard and symbol in ("insult", "harm") else symbol
@@ -121,12 +126,12 @@ def grammar() -> dict[tuple[int, str], tuple[int, int]]:
     numbers, todo, table = {start: 0}, [start], {}
     while todo:
         state = todo.pop()
-        for symbol in (*WORDS, "slur", "other", "end"):
+        for symbol in (*WORDS, "slur", "other", "quotation", "end"):
             after, out = step(state, symbol)
             if after not in numbers:
                 numbers[after] = len(numbers)
                 todo.append(after)
-            table[numbers[state], symbol] = numbers[after], kind_of(out) if symbol == "end" else -1
+            table[numbers[state], symbol] = numbers[after], kind_of(out) if out.startswith("end") else -1
     return table
 
 
@@ -159,7 +164,8 @@ class Lexicon:
             return 0
         state, found = 0, 0
         for token in TOKEN.findall(text + "\n"):
-            state, kind = GRAMMAR[state, "end" if token in ".,;:!?\n" else self.class_of(token)]
+            symbol = self.class_of(token) if token[0] not in ".,;:!?\n" else "end" if len(token) == 1 else "quotation"
+            state, kind = GRAMMAR[state, symbol]
             if kind >= 0:
                 found |= 1 << kind
         return found

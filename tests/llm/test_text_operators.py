@@ -9,6 +9,7 @@ import os
 import random
 import subprocess
 import sys
+import time
 
 import numpy as np
 import pytest
@@ -142,13 +143,26 @@ def test_top_scores_equal_brute_force(spark, monkeypatch):
     assert found == brute_force.top_scores([x for x in vectors if x[0] % 20 == 0], vectors, 20)
 
 
-def test_mix_stays_within_a_block_of_the_weights(spark):
-    share = {"a": 500, "b": 333, "c": 167}
-    slots = mixing.one_period(share)
-    assert sorted(x for s in slots.values() for x in s) == list(range(1000))
+@pytest.mark.parametrize("weights", [{"a": 500, "b": 333, "c": 167}, {"a": 1 / 3, "b": 2 / 3}, {"a": 0.9999, "b": 0.0001},
+                                     {k: 1 / (k + 1) ** 2 for k in range(40)}, {"one": 5.0}])
+def test_mix_stays_within_a_block_of_the_weights(weights):
+    n = 100_000
+    slots = mixing.first_slots(weights, n)
+    assert sorted(x for s in slots.values() for x in s) == list(range(n))
     for s, own in slots.items():
-        taken = np.cumsum(np.isin(np.arange(1000), own))
-        assert np.abs(taken - np.arange(1, 1001) * share[s] / 1000).max() < 1
+        taken = np.cumsum(np.isin(np.arange(n), own))
+        assert np.abs(taken - np.arange(1, n + 1) * weights[s] / sum(weights.values())).max() < 1
+
+
+def test_long_mix_repeats_its_slots(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MOST_SLOTS", 50)
+    docs = spark.createDataFrame([(i, "abcd", s) for i, s in enumerate(["a"] * 300 + ["b"] * 150 + ["c"] * 3)], "doc_id long, text string, source string")
+    placed = mixing.schedule(docs, {"a": 2.0, "b": 1.0, "c": 0.01}, 4).select("row.source", "mix.*").collect()
+    assert len(placed) == 453
+    for source, share in (("a", 2 / 3.01), ("b", 1 / 3.01)):
+        slots = sorted(r.slot for r in placed if r.source == source)
+        assert len(set(slots)) == len(slots) and all(abs(k + 1 - share * (x + 1)) < 2 + x / 50 for k, x in enumerate(slots))
+    assert all(abs(r.slot - 301 * r.block) <= 1 for r in placed if r.source == "c")
 
 
 def test_mix_keeps_every_row(spark, rows):
@@ -169,10 +183,32 @@ def test_page_text_leaves_out_what_surrounds_the_article():
     assert [page_text.main_text(x, known) for x in (None, "", "<nav>a</nav>", "<p")] == ["", "", "", "<p"]
 
 
+def test_pages_with_named_wrappers_and_broken_tags():
+    known = page_text.weights({})
+    article = f"<nav>Home News Shop</nav><article><p>{'word ' * 60}</p></article><div class=sidebar>Other pages</div>"
+    for wrapper in '<body class="no-sidebar">', '<body class="post tag-social">', '<body><div id="page" class="has-sidebar">':
+        assert page_text.main_text(wrapper + article, known) == ("word " * 60).strip()
+    for piece in "<a ", '<a "', "<script ", "</i>", "<div>", "<div class=nav>x ":
+        start = time.process_time()
+        page_text.main_text(piece * (200_000 // len(piece)), known)
+        assert time.process_time() - start < 5, piece
+
+
+def test_table_of_pages(spark):
+    page = f"<nav>menu</nav><article><p>{'word ' * 60}</p></article>"
+    rows = [(1, "u", page, "x"), (1, "u", page, "x"), (2, None, None, "x"), (None, "v", "", None), (3, "w", "<p", "x"), (4, "w", "<p>" + "long " * 100_000, "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    found = sorted(map(tuple, page_text.extract(pages, page_text.weights({})).collect()), key=str)
+    text = ("word " * 60).strip()
+    assert found == sorted([(1, "u", text), (1, "u", text), (2, None, ""), (None, "v", ""), (3, "w", "<p"), (4, "w", ("long " * 100_000).strip())], key=str)
+    assert page_text.extract(pages.limit(0), page_text.learn(pages.limit(0))).count() == 0
+
+
 def test_grammar_scores_clauses_not_words():
     # Made-up sentences for the clause kinds.
     lexicon = toxicity.Lexicon(toxicity.general_lexicon())
-    kinds = {"You are an idiot.": 1, "Idiot!": 2, "He said: idiot.": 2, "She called him an idiot.": 3, "You are not an idiot.": 4,
+    kinds = {"You are an idiot.": 1, "Idiot!": 2, "He said: idiot.": 2, 'She said, "You are an idiot."': 3, "Look, \"you idiot\"": 1, "Er schrieb: „du Trottel“": 3,
+             "She called him an idiot.": 3, "You are not an idiot.": 4,
              "I will kill you.": 0}
     for text, kind in kinds.items():
         assert lexicon.kinds(text) == 1 << kind, text
