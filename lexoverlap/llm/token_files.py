@@ -21,6 +21,7 @@ Null texts count as empty. Null ``doc_id`` values come first; rows with equal
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -35,7 +36,7 @@ from lexoverlap.session import run_dir
 
 END_ID = 0
 BLOCK_IDS = 1 << 18
-CACHED_WORDS = 300_000
+CACHED_WORDS = 700_000
 LENGTHS = np.array([[(c >> s & 3) + 1 for s in (0, 2, 4, 6)] for c in range(256)], dtype=np.int64)
 
 # After a letter, each of these marks at a word's end is a piece of its own.
@@ -153,6 +154,12 @@ class ChunkEncoder:
         return [ids[a:b].tobytes() for a, b in zip(edges, edges[1:])]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str, kind: str) -> ChunkEncoder:
+    """The encoder of this process, whose words later tasks still know."""
+    return ChunkEncoder(tokenizer_json, kind)
+
+
 def id_kind(tokenizer_json: str) -> str:
     """The smallest type that holds every id of the vocabulary."""
     return "<u2" if tokenizer(tokenizer_json).get_vocab_size() <= 1 << 16 else "<u4"
@@ -163,7 +170,7 @@ def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     kind = id_kind(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(tokenizer_json, kind)
+        encoder = word_encoder(tokenizer_json, kind)
         end = np.array([END_ID], dtype=kind).tobytes()
         for part in slices(batches):
             ids = [x + end for x in encoder.encode([t or "" for t in part["text"]])]
