@@ -113,16 +113,29 @@ def spoken_lines(transcript: str | None) -> list[str]:
     return [line for line in (transcript or "").split("\n") if line.strip()]
 
 
+def speakers(marks: list[str]) -> set[str]:
+    """Which of the words that mark the turns of a transcript name a speaker.
+
+    A role's word does. Another word does if it marks several turns, or if all marked turns, two or
+    more, have such words. So ``Warning: ...`` is what someone says.
+    """
+    marked = Counter(m for m in marks if m)
+    by_name = marked.total() > 1 and not ROLE_OF.keys() & marked.keys()
+    return {m for m, n in marked.items() if m in ROLE_OF or n > 1 or by_name}
+
+
 def turns(transcript: str | None, model: Model) -> list[tuple[str, str]]:
-    """``(role, text)`` of each turn, without markers."""
+    """``(role, text)`` of each turn, without the markers of its speakers."""
     lines = spoken_lines(transcript)
     states = model.states(observations(lines))
+    named = speakers([marker_of(line)[0] for k, (line, s) in enumerate(zip(lines, states)) if STATES[s][1] or not k])
     out: list[tuple[str, list[str]]] = []
     for line, state in zip(lines, states):
         role, first = STATES[state]
         if first or not out:
             out.append((role, []))
-            line = line[marker_of(line)[1]:]
+            word, length = marker_of(line)
+            line = line[length:] if word in named else line
         if line.strip():
             out[-1][1].append(line.strip())
     return [(role, "\n".join(said)) for role, said in out]

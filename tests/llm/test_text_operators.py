@@ -5,6 +5,7 @@ columns whose names the operators use themselves.
 """
 
 import hashlib
+import itertools
 import os
 import random
 import subprocess
@@ -238,6 +239,30 @@ def test_chat_turns_without_markers(spark):
     assert found[99].roles == found[98].roles == []
 
 
+def test_only_speakers_are_taken_off():
+    # Made-up transcripts; the model knows no more than common markers.
+    model = chat_format.Model({}, {})
+    said = {"Warning: the disk is full.": ["Warning: the disk is full."], "User: hi\nAssistant: hello": ["hi", "hello"]}
+    for transcript, texts in said.items():
+        assert [t for _, t in chat_format.turns(transcript, model)] == texts
+    assert chat_format.speakers(["anna", "ben", ""]) == {"anna", "ben"}
+    assert chat_format.speakers(["user", "note", "anna", "anna"]) == {"user", "anna"}
+
+
+def test_likely_roles_are_the_best_of_all_paths():
+    model = chat_format.Model({(-1, 0): 2, (0, 2): 3, (2, 4): 5, (4, 2): 4, (4, 5): 2}, {(2, "user|1|?"): 3, (4, "|2|"): 4})
+    rnd = random.Random(5)
+    for _ in range(20):
+        seen = [rnd.choice(["user|1|?", "|2|", "assistant|2|", "name0|1|", "|1|?"]) for _ in range(rnd.randint(1, 4))]
+        shown = [model.emission(x) for x in seen]
+
+        def likelihood(path):
+            return model.start[path[0]] + sum(model.step[a][b] for a, b in itertools.pairwise(path)) + sum(e[s] for e, s in zip(shown, path))
+
+        best = max(map(likelihood, itertools.product(range(len(chat_format.STATES)), repeat=len(seen))))
+        assert likelihood(model.states(seen)) == pytest.approx(best)
+
+
 def test_empty_tables(spark, scratch):
     docs = table(spark, [(1, "x")]).where("false")
     token_files.write_token_files(docs, tokenizer_file("byte_bpe_50k.json"), f"{scratch}/files")
