@@ -11,7 +11,7 @@ import pytest
 
 from tests.oracle import assert_matches, duck
 
-MODULES = ["common", "lines", "corpus_stats", "stopwords", "files", "stored", "rankings", "timeline", "similarity", "vocabulary"]
+MODULES = ["common", "lines", "corpus_stats", "stopwords", "files", "stored", "rankings", "timeline", "similarity", "vocabulary", "lookups"]
 
 
 def _jobs():
