@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import types as T
 
 from lexoverlap.operators.similarity import connected_components, similar_pairs
+from lexoverlap.plans.similarity import set_links
 
 SCHEMA = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("word", T.StringType()),
                        T.StructField("n", T.LongType())])
@@ -73,3 +74,10 @@ def test_components_equal_union_find(spark):
     df = spark.createDataFrame(edges, "a long, b long")
     got = {r["node"]: r["component"] for r in connected_components(df, "a", "b").collect()}
     assert got == want
+
+
+def test_copies_are_linked_once(spark):
+    copies = spark.range(300).selectExpr("id as file_id", "explode(array('a', 'b', 'c')) as word")
+    near = spark.createDataFrame([(500, w) for w in "abcd"] + [(501, w) for w in "xyz"], "file_id long, word string")
+    links = {tuple(r) for r in set_links(copies.unionByName(near), 0.7).collect()}
+    assert links == {(0, i) for i in range(1, 300)} | {(0, 500)}
