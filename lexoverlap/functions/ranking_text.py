@@ -20,7 +20,7 @@ def line_status(line: str | Column) -> Column:
     """``null``, ``blank``, ``malformed`` or ``ok``."""
     line = F.col(line) if isinstance(line, str) else line
     t = tokens(line)
-    well = (F.size(t) == 2) & t.getItem(0).rlike("^[0-9]+$")
+    well = (F.size(t) == 2) & t.getItem(0).rlike("^[0-9]+\\z")
     return (F.when(line.isNull(), F.lit(NULL))
             .when(F.size(t) == 0, F.lit(BLANK))
             .when(well & t.getItem(0).try_cast("long").isNotNull(), F.lit(OK))

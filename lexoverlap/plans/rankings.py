@@ -139,9 +139,9 @@ def ranking_format_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     issue = (F.when(F.col("line").isNull(), "null")
              .when(F.size(t) == 0, "blank")
              .when(F.size(t) != 2, "field_count")
-             .when(~t.getItem(0).rlike("^[0-9]+$"), "bad_count")
+             .when(~t.getItem(0).rlike("^[0-9]+\\z"), "bad_count")
              .when(~one_tab, "space_separator")
-             .when(F.col("line").rlike("[ \\t\\r]$"), "trailing_space")
+             .when(F.col("line").rlike("[ \\t\\r]\\z"), "trailing_space")
              .when(F.instr(t.getItem(1), NBSP) > 0, "nbsp"))
     return (rows.select("ranking_id", "role", "line_no", issue.alias("issue"))
             .where(F.col("issue").isNotNull()))

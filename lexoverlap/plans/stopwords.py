@@ -32,7 +32,7 @@ def stopword_list_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_list = rows.groupBy("list_name").agg(
         F.count(F.lit(1)).alias("raw_lines"),
         F.count_if(F.col("line").isNull()).alias("null_lines"),
-        F.count_if(F.col("line").rlike("^,*$")).alias("empty_lines"),
+        F.count_if(F.col("line").rlike("^,*\\z")).alias("empty_lines"),
         F.count_if(F.instr("line", ",") > 0).alias("comma_lines"))
     pieces = (rows.select("list_name", F.explode(F.split("line", ",", -1)).alias("word"))
               .where(F.col("word") != ""))
@@ -45,7 +45,7 @@ def stopword_list_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_entries = per_entry.groupBy("list_name").agg(
         F.count(F.lit(1)).alias("entries"),
         F.count_if(F.col("n") > 1).alias("repeated"),
-        F.count_if(F.col("word").rlike("^[ \\t\\n\\r\\f]|[ \\t\\n\\r\\f]$")).alias("untrimmed"))
+        F.count_if(F.col("word").rlike("^[ \\t\\n\\r\\f]|[ \\t\\n\\r\\f]\\z")).alias("untrimmed"))
     out = per_list.join(per_entries, "list_name", "left").join(variants, "list_name", "left")
     zero = F.lit(0).cast("long")
     return out.select(
