@@ -34,6 +34,7 @@ def placed_words(lines: DataFrame, keep: list[str]) -> DataFrame:
     gaps = sizes.select("file_id").distinct().select("file_id", F.lit(0).alias("_kind"), F.lit(None).cast("int").alias("line_no"),
                                                      F.lit(None).cast("long").alias("line_id"), F.lit(1).alias("_size"))
     starts = running_start(sizes.unionByName(gaps), [F.col(c) for c in ("file_id", "_kind", "line_no", "line_id")], "_size")
-    return (lines.join(starts.where("_kind = 1").select("line_id", "start"), "line_id")
+    starts = starts.where("_kind = 1").select(F.col("line_id").alias("_line"), "start")
+    return (lines.join(starts, F.col("line_id").eqNullSafe(F.col("_line")))
             .select("start", *keep, F.posexplode(tokens("text")).alias("_i", "word"))
             .select((F.col("start") + F.col("_i")).alias("pos"), *keep, "word"))
