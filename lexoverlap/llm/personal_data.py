@@ -219,8 +219,11 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(KINDS)]
+    def count(kind: str) -> Column:
+        # A second argument of the filter's function would be the place in the array.
+        return F.size(F.filter("spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    counts = [count(k) for k in KINDS]
     base = F.filter("spans", lambda s: s["kind"] < BASE)
     return found.select("doc_id", *counts[:BASE], F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"), *counts[BASE:])

@@ -144,6 +144,16 @@ def test_top_scores_equal_brute_force(spark, monkeypatch):
     assert found == brute_force.top_scores([x for x in vectors if x[0] % 20 == 0], vectors, 20)
 
 
+def test_personal_data_is_counted_by_kind(spark, scratch):
+    # Made-up addresses and numbers.
+    found = [None, "ip 10.0.0.1 and 10.0.0.2, card 4111 1111 1111 1111", "+49 30 1234567 a@b.de", "a@b.de c@d.de e@f.de +1 (743) 555-3824"]
+    spark.createDataFrame([*enumerate(found)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    for r in personal_data.document_personal_data(spark, scratch).collect():
+        kinds = [k for _, k, _ in brute_force.personal_data(found[r.doc_id])]
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [kinds.count(k) for k in range(4)], found[r.doc_id]
+        assert r.base_sha256 == brute_force.base_sha256(found[r.doc_id])
+
+
 @pytest.mark.parametrize("weights", [{"a": 500, "b": 333, "c": 167}, {"a": 1 / 3, "b": 2 / 3}, {"a": 0.9999, "b": 0.0001},
                                      {k: 1 / (k + 1) ** 2 for k in range(40)}, {"one": 5.0}])
 def test_mix_stays_within_a_block_of_the_weights(weights):
