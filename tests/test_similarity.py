@@ -9,7 +9,8 @@ import random
 import pytest
 from pyspark.sql import types as T
 
-from lexoverlap.operators.similarity import connected_components, similar_pairs
+from lexoverlap.operators import similarity
+from lexoverlap.operators.similarity import candidate_pairs, connected_components, similar_pairs
 from lexoverlap.plans.similarity import set_links
 
 SCHEMA = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("word", T.StringType()),
@@ -54,6 +55,24 @@ def test_similar_pairs_equal_brute_force(spark, seed, t):
         assert got[k] == pytest.approx(v)
 
 
+def test_pairs_over_several_blocks_come_once(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK", 5)
+    profiles = _profiles(4, files=60)
+    rows = [(f, w, n) for f, ws in profiles.items() for w, n in ws.items()]
+    found = [(r.file_id_a, r.file_id_b) for r in similar_pairs(spark.createDataFrame(rows, SCHEMA), 0.4).collect()]
+    assert sorted(found) == sorted(_brute(profiles, 0.4))
+
+
+def test_common_words_make_few_candidates(spark):
+    rnd = random.Random(6)
+    # Every file has 40 of the same 200 words; only the last two files are alike.
+    files = [rnd.sample(range(200), 40) for _ in range(100)]
+    files.append([*files[-1][1:], 777])
+    rows = [(f, f"w{w}", 1) for f, words in enumerate(files) for w in words]
+    found = candidate_pairs(spark.createDataFrame(rows, SCHEMA), 0.5, "file_id").collect()
+    assert [tuple(r) for r in found] == [(99, 100)]
+
+
 def test_components_equal_union_find(spark):
     rnd = random.Random(5)
     edges = [(rnd.randint(1, 60), rnd.randint(1, 60)) for _ in range(45)]
