@@ -73,6 +73,19 @@ def test_common_words_make_few_candidates(spark):
     assert [tuple(r) for r in found] == [(99, 100)]
 
 
+def test_components_work_out_their_links_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    links = spark.createDataFrame([(i, i + 1) for i in range(0, 40, 2)], "a long, b long").mapInArrow(counted, "a long, b long")
+    assert connected_components(links, "a", "b").count() == 40
+    assert read.value == 20
+
+
 def test_components_equal_union_find(spark):
     rnd = random.Random(5)
     edges = [(rnd.randint(1, 60), rnd.randint(1, 60)) for _ in range(45)]
