@@ -6,11 +6,9 @@ at slot ``j / w`` and due by slot ``(j + 1) / w``, and of the released blocks th
 due first goes next. Every source is then less than one block away from its weight
 at every slot.
 
-The slots of up to ``MOST_SLOTS`` blocks are worked out once, from the exact weights. A longer mix repeats
-them, and every block finds its slot by arithmetic; its sources stay within one more block of their weights for
-each repetition. A source too light for a slot of its own there shares the slots at which its blocks are
-released. A source that runs out leaves its slots empty: the others move up and keep their proportions.
-No row is dropped or repeated.
+The slots of all blocks are worked out from the exact weights, however long the mix is: one number
+for each ``BLOCK_CHARS`` characters, which every task reads. A source that runs out leaves its slots empty: the
+others move up and keep their proportions. No row is dropped or repeated.
 
 A null source is a source of its own. A null text has no characters. Documents of a
 source come in an order that hashes fix; rows with equal ``doc_id`` stand together.
@@ -28,7 +26,6 @@ from lexoverlap.llm.common import read
 
 BLOCK_CHARS = 1 << 16
 FLATTENING = 0.7
-MOST_SLOTS = 1 << 18
 
 
 def first_slots(weights: dict[str, float], n: int) -> dict[str, list[int]]:
@@ -61,7 +58,8 @@ def schedule(docs: DataFrame, weights: dict[str | None, float] | None = None,
 
     ``weights`` names every source; without it a source weighs its number of
     characters to the power ``FLATTENING``, which lifts small sources. The driver
-    holds one row for each source, never documents.
+    holds one row for each source with the slots of its blocks, never documents. A source with far
+    more text than its weight allows for makes the mix long: ``n`` blocks of weight ``w`` take ``n / w`` slots.
     """
     chars = F.coalesce(F.length("text"), F.lit(0)).cast("long")
     totals = {r.source: r for r in docs.groupBy(source_key(F.col("source")).alias("source"))
@@ -72,10 +70,10 @@ def schedule(docs: DataFrame, weights: dict[str | None, float] | None = None,
     target = {s: named[s] if named else max(1, r.chars) ** FLATTENING for s, r in totals.items()}
     total = math.fsum(target.values())
     weight = {s: w / total for s, w in target.items()}
-    needed = max((math.ceil((totals[s].chars // block_chars + 1) / w) for s, w in weight.items()), default=0)
-    period = min(needed + len(weight), MOST_SLOTS)
+    blocks = {s: r.chars // block_chars + 1 for s, r in totals.items()}
+    needed = max((math.ceil(blocks[s] / w) for s, w in weight.items()), default=0)
     plan = docs.sparkSession.createDataFrame(
-        [(s, weight[s], slots) for s, slots in first_slots(weight, period).items()],
+        [(s, weight[s], slots[:blocks[s]]) for s, slots in first_slots(weight, needed + len(weight)).items()],
         "source string, weight double, slots array<long>")
 
     # A source's running total: inside buckets of documents, and over the buckets before.
@@ -92,9 +90,7 @@ def schedule(docs: DataFrame, weights: dict[str | None, float] | None = None,
                  .rowsBetween(Window.unboundedPreceding, -1))
     start = F.col("before") + F.coalesce(F.col("inside"), F.lit(0))
     block = F.floor(F.col("start") / block_chars)
-    share = F.size("slots")
-    slot = (F.when(share > 0, F.floor(block / share) * period + F.get("slots", (block % share).cast("int")))
-            .otherwise(F.floor(block / F.col("weight"))))
+    slot = F.get("slots", block.cast("int"))
     return (keyed.withColumn("inside", F.sum("chars").over(in_bucket))
             .join(before, ["source", "bucket"]).withColumn("start", start)
             .join(F.broadcast(plan), "source")

@@ -165,15 +165,22 @@ def test_mix_stays_within_a_block_of_the_weights(weights):
         assert np.abs(taken - np.arange(1, n + 1) * weights[s] / sum(weights.values())).max() < 1
 
 
-def test_long_mix_repeats_its_slots(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MOST_SLOTS", 50)
+def test_long_mix_repeats_its_slots(spark):
     docs = spark.createDataFrame([(i, "abcd", s) for i, s in enumerate(["a"] * 300 + ["b"] * 150 + ["c"] * 3)], "doc_id long, text string, source string")
     placed = mixing.schedule(docs, {"a": 2.0, "b": 1.0, "c": 0.01}, 4).select("row.source", "mix.*").collect()
     assert len(placed) == 453
-    for source, share in (("a", 2 / 3.01), ("b", 1 / 3.01)):
+    assert len({r.slot for r in placed}) == 453
+    for source, share in (("a", 2 / 3.01), ("b", 1 / 3.01), ("c", 0.01 / 3.01)):
         slots = sorted(r.slot for r in placed if r.source == source)
-        assert len(set(slots)) == len(slots) and all(abs(k + 1 - share * (x + 1)) < 2 + x / 50 for k, x in enumerate(slots))
-    assert all(abs(r.slot - 301 * r.block) <= 1 for r in placed if r.source == "c")
+        assert all(abs(k - share * x) < 1 and abs(k + 1 - share * (x + 1)) < 1 for k, x in enumerate(slots))
+
+
+def test_mix_of_very_many_blocks_keeps_to_the_weights(spark):
+    # 300,000 blocks of one character each.
+    docs = spark.range(3000).selectExpr("id doc_id", "repeat('x', 100) text", "if(id % 10 < 3, 'a', 'b') source")
+    slots = mixing.first_slots({"a": 3.0, "b": 7.0}, 300_100)
+    for r in mixing.schedule(docs, {"a": 3.0, "b": 7.0}, 1).select("row.source", "mix.*").collect():
+        assert (r.slot, r.place) == (slots[r.source][r.block], 0)
 
 
 def test_mix_keeps_every_row(spark, rows):
