@@ -1,18 +1,19 @@
 """Language-model scores of texts: a hashed maximum-entropy model with word classes.
 
 The probability of a word is that of its class, given the words before it, times that of
-the word within its class. The classes follow the languages in which words are used and how
+the word within its class, given the same words. The classes follow the languages in which words are used and how
 common they are. The class comes from a softmax over the weights of hashed features: the
 word before, the two words before (n-grams), and the words two and three places back
-(skips). Within a class, words are as likely as they are frequent, with one added to each count.
+(skips). Within a class, a tree of two-way choices leads to the word. Each choice starts from how frequent
+the words on both sides are, with one added to each count, and has weights for the n-grams.
 
-Training takes rounds. In each, every task goes through an equal part of its documents with
+Training takes rounds. In each, every task goes through all its documents with
 adaptive gradient steps from the shared weights. Spark sums the changes and averages them,
-weighted by how often each weight was used. Every training document takes part in one round.
+weighted by how often each weight was used.
 
 Word counts grow with the corpus and stay in a stored table. Of each bucket of a hash table of
-fixed size, the most frequent word is known in every task. The counts of all other words
-come from a join. The weights have a fixed size, too.
+fixed size, the most frequent word is known in every task and has a leaf of the tree. All other words of a class share
+one leaf, in which they are as likely as they are frequent; their counts come from a join. The weights have a fixed size, too.
 
 Words are told apart by 64-bit hashes. A null text is an empty one, with an end and no word. A
 null language is one of its own; without the column, all words are of one language. Rows are
@@ -42,6 +43,10 @@ BUCKETS = 1 << 21
 SLOT_BITS = 15
 SLOTS = 1 << SLOT_BITS
 BLOCK = 1 << 10
+NGRAMS = 0, 3  # of the features, those that choices use
+CHOICE_BITS = 19
+CHOICE_SLOTS = 1 << CHOICE_BITS
+CHOICE_BLOCK = 1 << 14
 ROUNDS = 2
 RATE = 0.15
 TOKENS_AT_ONCE = 1 << 15
@@ -66,6 +71,10 @@ class Tables(NamedTuple):
     class_sizes: np.ndarray  # tokens and words of each class, and one for new words
     weights: np.ndarray
     bias: np.ndarray
+    up: np.ndarray  # of each leaf and choice: twice the choice above, plus its side; -1 at the top
+    odds: np.ndarray  # of side 1 at each choice, by word counts
+    choices: np.ndarray  # weights
+    others: np.ndarray  # of each class, the part of its size that words without a leaf of their own have
 
 
 BLANK = np.isin(np.arange(256), [*b" \t\n\v\f\r"])
@@ -169,11 +178,98 @@ def by_class(counts: DataFrame, classes: np.ndarray) -> np.ndarray:
     return out
 
 
+def word_tree(sizes: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``up`` and ``odds`` of ``Tables`` for leaves with these sizes and classes; leaves of size 0 are in no tree.
+
+    Each choice halves what is left of a class as evenly as it can, so frequent words are few choices away.
+    """
+    order = np.lexsort((-sizes, classes))
+    order = order[sizes[order] > 0]
+    upto = np.append(0, np.cumsum(sizes[order]))
+    edges = np.flatnonzero(np.diff(classes[order].astype(np.int64), prepend=-1, append=CLASSES))
+    first, last = edges[:-1], edges[1:]
+    above = np.full(len(first), -1, np.int32)
+    leaves, ups, odds, n = np.full(len(sizes), -1, np.int32), [], [], 0
+    while len(first):
+        single = last - first == 1
+        leaves[order[first[single]]] = above[single]
+        first, last, above = first[~single], last[~single], above[~single]
+        half = np.searchsorted(upto, (upto[first] + upto[last]) // 2)
+        half = np.clip(half, first + 1, last - 1)
+        ups.append(above)
+        odds.append(np.log((upto[last] - upto[half]) / (upto[half] - upto[first])).astype(np.float32))
+        own = np.arange(n, n + len(first), dtype=np.int32) * 2
+        n += len(first)
+        # The choices of the next level are numbered in this order.
+        first, last, above = (np.stack(x, 1).ravel() for x in ((first, half), (half, last), (own, own + 1)))
+        inner = last - first > 1
+        leaves[order[first[~inner]]] = above[~inner]
+        first, last, above = first[inner], last[inner], above[inner]
+    return np.concatenate([leaves, *ups]), np.concatenate([np.zeros(0, np.float32), *odds])
+
+
+def contexts(keys: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The hashes of the features for the words at the places ``at``, one row for each feature."""
+    one, two, three = (keys[at - k].view(np.uint64) for k in (1, 2, 3))
+    return scrambled(np.stack([one, two + np.uint64(1), three + np.uint64(2), one * np.uint64(0xC2B2AE3D27D4EB4F) ^ two]))
+
+
+def class_slots(found: np.ndarray) -> np.ndarray:
+    """Where the weights of ``contexts`` for classes are."""
+    return (found >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
 def features(keys: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The slots of the features for the words at the places ``at``, one row for each feature."""
-    one, two, three = (keys[at - k].view(np.uint64) for k in (1, 2, 3))
-    mixed = scrambled(np.stack([one, two + np.uint64(1), three + np.uint64(2), one * np.uint64(0xC2B2AE3D27D4EB4F) ^ two]))
-    return (mixed >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    return class_slots(contexts(keys, at))
+
+
+def leaves_of(t: Tables, words: np.ndarray) -> np.ndarray:
+    """The leaf of each word: its bucket's if it is the most frequent word there, else that of its class."""
+    bucket = words & len(t.keys) - 1
+    return np.where((t.keys[bucket] == words) & (t.counts[bucket] > 0), bucket, len(t.keys) + t.classes[bucket].astype(np.int64))
+
+
+def paths(t: Tables, leaves: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
+    """All choices that lead to ``leaves``: the number of the leaf, the side taken, the slots of each feature, and the odds by counts."""
+    # Frequent words share their paths.
+    different, which = np.unique(leaves.astype(np.int32), return_inverse=True)
+    above, n, steps = t.up[different], len(t.up) - len(t.odds), []
+    while (above >= 0).any():
+        steps.append(above)
+        above = np.where(above >= 0, t.up[n + (above >> 1)], -1)
+    way = np.stack(steps, 1) if steps else np.zeros((len(different), 0), np.int32)
+    marks = (way >> 1).astype(np.uint32) * np.uint32(0x9E3779B1)
+    odds = t.odds[way >> 1] if steps else np.zeros(0, np.float32)
+    length = (way >= 0).sum(1)[which]
+    of = np.repeat(np.arange(len(leaves)), length)
+    at = np.arange(len(of)) + (which * way.shape[1] - np.cumsum(length) + length).take(of)
+    mark = marks.ravel().take(at)
+    slots = [((x.take(of) ^ mark) * np.uint32(0x85EBCA6B) >> np.uint32(32 - CHOICE_BITS)).astype(np.int64)
+             for x in (found[list(NGRAMS)] & np.uint64(0xFFFFFFFF)).astype(np.uint32)]
+    return of, (way & 1).astype(np.float32).ravel().take(at), slots, odds.ravel().take(at)
+
+
+def chance_within(t: Tables, choices: np.ndarray, leaves: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """The logarithm of each leaf's probability within its class, given the ``contexts``."""
+    of, side, slots, sums = paths(t, leaves, found)
+    for own in slots:
+        sums += choices.take(own)
+    sums *= 1 - 2 * side
+    return -np.bincount(of, np.maximum(sums, 0) + np.log(1 + np.exp(-np.abs(sums))), len(leaves))
+
+
+def choice_step(t: Tables, choices: np.ndarray, squares: np.ndarray, leaves: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """One gradient step on the weights of choices, in place; returns which of them were used."""
+    _, side, slots, sums = paths(t, leaves, found)
+    for own in slots:
+        sums += choices.take(own)
+    slope, total = 1 / (1 + np.exp(-sums)) - side, np.zeros(CHOICE_SLOTS, np.float32)
+    for own in slots:
+        np.add.at(total, own, slope)
+    squares += total * total
+    choices -= RATE * total / np.sqrt(squares + np.float32(1e-6))
+    return total != 0
 
 
 def class_sums(weights: np.ndarray, bias: np.ndarray, slots: np.ndarray) -> np.ndarray:
@@ -197,46 +293,55 @@ def step(weights: np.ndarray, squares: np.ndarray, bias: np.ndarray, slots: np.n
         weights[k] -= RATE * total / np.sqrt(squares[k] + 1e-6)
 
 
-def train_round(docs: DataFrame, tables: Tables) -> np.ndarray:
-    """The weights after all tasks have gone through their part of ``docs`` once."""
+def train_round(docs: DataFrame, tables: Tables) -> tuple[np.ndarray, np.ndarray]:
+    """The weights of classes and of choices after all tasks have gone through their part of ``docs`` once."""
     shared = docs.sparkSession.sparkContext.broadcast(tables)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         t = shared.value
         weights, squares, uses = t.weights.copy(), np.zeros_like(t.weights), np.zeros(SLOTS, np.int64)
+        choices, choice_squares, choice_uses = t.choices.copy(), np.zeros_like(t.choices), np.zeros(CHOICE_SLOTS, np.int64)
         for part in slices(batches):
             words, places, _ = tokens_of(part["text"])
             for first in range(0, len(places), TOKENS_AT_ONCE):
                 at = places[first:first + TOKENS_AT_ONCE]
-                slots = features(words, at)
-                step(weights, squares, t.bias, slots, t.classes[words[at] & BUCKETS - 1])
+                found, now = contexts(words, at), words[at]
+                slots = class_slots(found)
+                step(weights, squares, t.bias, slots, t.classes[now & len(t.keys) - 1])
                 uses += np.bincount(slots.ravel(), minlength=SLOTS)
-        change = ((weights - t.weights) * 1024).astype(np.float16)
-        for first in range(0, SLOTS, BLOCK):
-            used = uses[first:first + BLOCK]
-            if used.any():
-                yield pa.RecordBatch.from_pydict({
-                    "block": pa.array([first // BLOCK], pa.int32()), "uses": pa.array([used.tobytes()], pa.binary()),
-                    "change": pa.array([change[:, first:first + BLOCK].tobytes()], pa.binary())})
+                choice_uses += choice_step(t, choices, choice_squares, leaves_of(t, now), found)
+        for table, change, used, size in (("class", weights - t.weights, uses, BLOCK),
+                                          ("choice", (choices - t.choices)[None], choice_uses, CHOICE_BLOCK)):
+            change = (change * 1024).astype(np.float16)
+            for first in range(0, len(used), size):
+                some = slice(first, first + size)
+                if used[some].any():
+                    yield pa.RecordBatch.from_pydict({
+                        "table": [table], "block": pa.array([first // size], pa.int32()),
+                        "uses": pa.array([used[some].tobytes()], pa.binary()), "change": pa.array([change[:, some].tobytes()], pa.binary())})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, list] = defaultdict(lambda: [0, 0])
+        sums: dict[tuple[str, int], list] = defaultdict(lambda: [0, 0])
         for part in slices(batches):
-            for block, used, change in zip(part["block"], part["uses"], part["change"]):
+            for table, block, used, change in zip(part["table"], part["block"], part["uses"], part["change"]):
                 n = np.frombuffer(used, np.int64)
-                sums[block][0] += n
-                sums[block][1] += np.frombuffer(change, np.float16).reshape(CLASSES, BLOCK) * (n / 1024.0)
-        for block, (n, total) in sums.items():
+                sums[table, block][0] += n
+                sums[table, block][1] += np.frombuffer(change, np.float16).reshape(-1, len(n)) * (n / 1024.0)
+        for (table, block), (n, total) in sums.items():
             mean = (total / np.maximum(n, 1)).astype(np.float32)
-            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "change": pa.array([mean.tobytes()], pa.binary())})
-
-    weights = tables.weights.copy()
-    parts = map_texts(docs.select("text"), run, "block int, uses binary, change binary")
-    # At most SLOTS / BLOCK rows: the weights themselves.
-    for r in parts.repartition("block").mapInArrow(add, "block int, change binary").collect():
-        weights[:, r.block * BLOCK:(r.block + 1) * BLOCK] += np.frombuffer(r.change, np.float32).reshape(CLASSES, BLOCK)
+            yield pa.RecordBatch.from_pydict({"table": [table], "block": pa.array([block], pa.int32()), "change": pa.array([mean.tobytes()], pa.binary())})
+
+    weights, choices = tables.weights.copy(), tables.choices.copy()
+    parts = map_texts(docs.select("text"), run, "table string, block int, uses binary, change binary")
+    # A fixed number of rows at most: the weights themselves.
+    for r in parts.repartition("table", "block").mapInArrow(add, "table string, block int, change binary").collect():
+        change = np.frombuffer(r.change, np.float32)
+        if r.table == "class":
+            weights[:, r.block * BLOCK:(r.block + 1) * BLOCK] += change.reshape(CLASSES, BLOCK)
+        else:
+            choices[r.block * CHOICE_BLOCK:(r.block + 1) * CHOICE_BLOCK] += change
     shared.unpersist()
-    return weights
+    return weights, choices
 
 
 def learn(docs: DataFrame, rounds: int = ROUNDS) -> Model:
@@ -262,10 +367,14 @@ def learn(docs: DataFrame, rounds: int = ROUNDS) -> Model:
     band = sum((occurrences < share * n.tokens).astype(np.int64) for share in BANDS)
     classes[at] = languages * (len(BANDS) + 1) + band
     sizes = by_class(counts, classes)
-    tables = Tables(held, held_n, classes, sizes, np.zeros((CLASSES, SLOTS), np.float32), np.log(sizes / sizes.sum()).astype(np.float32))
-    for k in range(rounds):
-        part = texts.where(F.monotonically_increasing_id() % rounds == k)
-        tables = tables._replace(weights=train_round(part, tables))
+    own = np.where(held_n > 0, held_n + 1, 0)
+    others = sizes - np.bincount(classes, own, CLASSES).astype(np.int64)
+    up, odds = word_tree(np.append(own, others), np.append(classes, np.arange(CLASSES, dtype=np.uint8)))
+    tables = Tables(held, held_n, classes, sizes, np.zeros((CLASSES, SLOTS), np.float32), np.log(sizes / sizes.sum()).astype(np.float32),
+                    up, odds, np.zeros(CHOICE_SLOTS, np.float32), others)
+    for _ in range(rounds):
+        weights, choices = train_round(texts, tables)
+        tables = tables._replace(weights=weights, choices=choices)
     return Model(counts, n.tokens, n.words, spark.sparkContext.broadcast(tables))
 
 
@@ -285,7 +394,7 @@ def score(docs: DataFrame, model: Model, keep: list[str]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         t = tables.value
-        within = np.log10(t.class_sizes)
+        others_size = np.log10(t.others)
         for batch in batches:
             first = 0
             for part in slices(iter([batch.select([text])])):
@@ -298,9 +407,12 @@ def score(docs: DataFrame, model: Model, keep: list[str]) -> DataFrame:
                 likely = np.empty(len(now))
                 for at in range(0, len(now), TOKENS_AT_ONCE):
                     some = slice(at, at + TOKENS_AT_ONCE)
-                    sums = class_sums(t.weights, t.bias, features(words, places[some]))
-                    likely[some] = sums[classes[some], np.arange(sums.shape[1])] - np.log(np.exp(sums).sum(0))
-                likely = likely / np.log(10) - within[classes]
+                    found = contexts(words, places[some])
+                    sums = class_sums(t.weights, t.bias, class_slots(found))
+                    likely[some] = (sums[classes[some], np.arange(sums.shape[1])] - np.log(np.exp(sums).sum(0))
+                                    + chance_within(t, t.choices, leaves_of(t, now[some]), found))
+                # Counts are added later, for all words; a word with a leaf of its own needs none here.
+                likely = likely / np.log(10) - np.where(known, count, others_size[classes])
                 others = np.append(0, np.cumsum(np.bincount(of[~known], minlength=len(n)))).astype(np.int32)
                 same = batch.slice(first, len(n))
                 first += len(n)

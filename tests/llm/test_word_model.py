@@ -67,6 +67,35 @@ def test_probabilities_of_all_words_add_up_to_one(spark):
     assert classes.sum(0) == pytest.approx(1)
 
 
+def test_words_within_a_class_follow_the_words_before(spark):
+    # Sixty words of one class, each always followed by the same one.
+    texts = [" ".join(f"w{(k + i) % 60}" for i in range(80)) for k in range(300)]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string").repartition(2)
+    model = word_model.learn(docs)
+    t = model.tables.value
+    words, places, _ = word_model.tokens_of([b"w1 w2 w3 w4 w5 w6"])
+    assert len(set(t.classes[words[places[:-1]] & word_model.BUCKETS - 1])) == 1
+    leaves = np.append(np.flatnonzero(t.counts), word_model.BUCKETS + np.arange(word_model.CLASSES))
+    classes = np.append(t.classes, np.arange(word_model.CLASSES))[leaves]
+    for at in places:
+        found = np.repeat(word_model.contexts(words, np.array([at])), len(leaves), 1)
+        chances = np.exp(word_model.chance_within(t, t.choices, leaves, found))
+        assert np.bincount(classes, chances) == pytest.approx(1, abs=1e-4)
+    now = words[places[3:-1]]
+    found = word_model.contexts(words, places[3:-1])
+    assert (word_model.chance_within(t, t.choices, word_model.leaves_of(t, now), found) > math.log(3 / 60)).all()
+    scored = word_model.score(docs, model, ["doc_id"]).first()
+    assert scored.score > 0.8 * scored.base_score
+
+
+def test_every_round_uses_all_documents(spark, monkeypatch):
+    seen, train = [], word_model.train_round
+    monkeypatch.setattr(word_model, "train_round", lambda docs, tables: (seen.append(docs.count()), train(docs, tables))[1])
+    docs = frame(spark, documents())
+    word_model.learn(docs, rounds=3)
+    assert seen == [docs.count()] * 3
+
+
 def test_no_documents(spark):
     none = frame(spark, documents()).limit(0)
     model = word_model.learn(none)
