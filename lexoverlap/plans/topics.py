@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import LDA
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexoverlap.functions.text import tokens
+from lexoverlap.operators import topic_model
 from lexoverlap.operators.lines import unique_lines
 from lexoverlap.plans import inputs
 from lexoverlap.session import run_dir
@@ -34,27 +33,25 @@ def learn_topics(parts: DataFrame, stopwords: list[str], out_dir: str, k: int =
     The ``VOCABULARY`` most frequent words that occur in two parts or more carry the topics.
     """
     spark = parts.sparkSession
-    words = Pipeline(stages=[
-        StopWordsRemover(inputCol="words", outputCol="kept", stopWords=stopwords, caseSensitive=True),
-        CountVectorizer(inputCol="kept", outputCol="features", vocabSize=VOCABULARY, minDF=2.0)])
-    parts.write.parquet(f"{out_dir}/parts")
+    stop = StopWordsRemover(inputCol="words", outputCol="kept", stopWords=stopwords, caseSensitive=True)
+    stop.transform(parts).select("file_id", "corpus", "kept").write.parquet(f"{out_dir}/parts")
     parts = spark.read.parquet(f"{out_dir}/parts")
-    counter = words.fit(parts)
-    counter.write().save(f"{out_dir}/words")
-    # Every iteration reads the word counts again, so they are stored.
+    counter = CountVectorizer(inputCol="kept", outputCol="features", vocabSize=VOCABULARY, minDF=2.0).fit(parts)
+    # Every pass reads the word counts again, so they are stored.
     counter.transform(parts).select("file_id", "corpus", F.size("kept").alias("n"), "features").write.parquet(f"{out_dir}/features")
     features = spark.read.parquet(f"{out_dir}/features")
-    lda = LDA(k=k, maxIter=iterations, seed=seed, optimizer="online", subsamplingRate=1.0, topicDistributionCol="topics", learningOffset=2.0)
-    model = Pipeline(stages=[lda]).fit(features)
-    model.write().save(f"{out_dir}/topics")
-    return model.transform(features).withColumn("topics", vector_to_array("topics"))
+    weights, prior = topic_model.learn(features, len(counter.vocabulary), k, iterations, seed)
+    # One row for each word of the bounded vocabulary.
+    spark.createDataFrame(pa.table({"word": counter.vocabulary, "weights": pa.array(list(weights), pa.list_(pa.float64()))})).write.parquet(f"{out_dir}/topics")
+    return topic_model.with_topics(features, weights, prior)
 
 
 def topic_words(spark: SparkSession, out_dir: str, n: int = 10) -> DataFrame:
     """``topic, words``: the ``n`` heaviest words of each topic of a stored model."""
-    vocabulary = PipelineModel.load(f"{out_dir}/words").stages[1].vocabulary
-    topics = PipelineModel.load(f"{out_dir}/topics").stages[0].describeTopics(n).collect()
-    return spark.createDataFrame([(r.topic, [vocabulary[i] for i in r.termIndices]) for r in topics], "topic int, words array<string>")
+    heaviest = Window.partitionBy("topic").orderBy(F.desc("weight"), "word")
+    words = spark.read.parquet(f"{out_dir}/topics").select("word", F.posexplode("weights").alias("topic", "weight"))
+    return (words.withColumn("at", F.row_number().over(heaviest)).where(F.col("at") <= n).groupBy("topic")
+            .agg(F.array_sort(F.collect_list(F.struct("at", "word")))["word"].alias("words")))
 
 
 def corpus_topics(spark: SparkSession, tables_dir: str, stoplist: str = "core", k: int = 8, out_dir: str | None = None) -> DataFrame:
