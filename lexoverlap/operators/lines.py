@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexoverlap.functions.text import has_token
@@ -10,7 +10,7 @@ from lexoverlap.functions.text import has_token
 LINE_COLUMNS = ["line_id", "file_id", "line_no", "text", "written_at", "ingested_at"]
 
 
-def first_deliveries(lines: DataFrame) -> DataFrame:
+def first_deliveries(lines: DataFrame, **instead: Column) -> DataFrame:
     """One row per ``line_id``: its first delivery.
 
     Delivery is at least once, so a line may arrive several times. The copy
@@ -18,13 +18,15 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
     write time and a hash of the text, so the choice is deterministic).
     Select only the columns that are needed: all of them are shuffled. This is one shuffle
     on ``line_id``, a key with at most a handful of rows, so it cannot skew.
+    ``instead`` gives what to keep in place of a column, such as the length of ``text``; the
+    same copy is chosen.
     """
     cols = [c for c in LINE_COLUMNS if c in lines.columns and c != "line_id"]
     order_cols = [c for c in ("ingested_at", "file_id", "line_no", "written_at") if c in cols]
     if "text" in cols:
         order_cols.append(F.xxhash64("text"))
     picked = lines.groupBy("line_id").agg(
-        F.min_by(F.struct(*cols), F.struct(*order_cols)).alias("_first"),
+        F.min_by(F.struct(*[instead.get(c, F.col(c)).alias(c) for c in cols]), F.struct(*order_cols)).alias("_first"),
         F.count(F.lit(1)).alias("copies"),
     )
     return picked.select("line_id", *[F.col(f"_first.{c}").alias(c) for c in cols], "copies")

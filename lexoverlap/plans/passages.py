@@ -5,25 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexoverlap.functions.text import token_count
 from lexoverlap.operators import passages
-from lexoverlap.operators.lines import counted_lines
-from lexoverlap.operators.positions import placed_words
+from lexoverlap.operators.lines import attach_corpus, counted_lines, first_deliveries
+from lexoverlap.operators.positions import line_starts, text_blocks
 from lexoverlap.plans import inputs
 from lexoverlap.plans.common import check_pair
-from lexoverlap.session import shared_dir
 
 
 def shared_passages_of(line_rows: DataFrame, file_rows: DataFrame, a: int = 1, b: int = 2, min_words: int = 4) -> DataFrame:
     """``passage, words, cnt_a, cnt_b`` from tables of lines and files; see ``shared_passages``."""
     check_pair(a, b)
-    shared_dir(line_rows.sparkSession)
-    lines = counted_lines(line_rows.select("line_id", "file_id", "line_no", "text", "ingested_at"), file_rows, [a, b])
-    words = placed_words(lines.withColumn("in_a", F.col("corpus") == a), ["in_a"]).checkpoint()
-    found = passages.shared_passages(words, min_words)
-    places = found.select("*", F.explode(F.sequence("start", F.col("start") + F.col("words") - 1)).alias("pos"))
-    text = F.concat_ws(" ", F.transform(F.array_sort(F.collect_list(F.struct("pos", "word"))), lambda w: w["word"]))
-    return (places.join(words.select("pos", "word"), "pos").groupBy("start", "words", "cnt_a", "cnt_b").agg(text.alias("passage"))
-            .select("passage", "words", "cnt_a", "cnt_b"))
+    if min_words < 1:
+        raise ValueError(f"min_words must be at least 1, got {min_words}")
+    delivered = line_rows.select("line_id", "file_id", "line_no", "text", "ingested_at")
+    sizes = attach_corpus(first_deliveries(delivered, text=token_count("text")), file_rows, [a, b])
+    starts = line_starts(sizes.withColumnRenamed("text", "size"))
+    lines = counted_lines(delivered, file_rows, [a, b]).withColumn("in_a", F.col("corpus") == a)
+    return passages.shared_passages(text_blocks(lines, starts, "in_a", min_words - 1).checkpoint(), min_words)
 
 
 def shared_passages(spark: SparkSession, tables_dir: str, a: int = 1, b: int = 2, min_words: int = 4) -> DataFrame:

@@ -3,10 +3,12 @@
 import datetime as dt
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from lexoverlap.plans.passages import shared_passages_of
+from lexoverlap.session import shared_dir
 from lexoverlap.sources.tables import CORPUS_FILES, CORPUS_LINES
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -56,3 +58,18 @@ def test_equals_all_runs(spark, seed, letters, min_words):
 def test_nothing_shared(spark):
     assert shared_passages_of(*tables(spark, {1: ["a b c d".split()], 2: ["a b c e".split()]})).count() == 0
     assert shared_passages_of(*tables(spark, {1: ["a b c d".split()]})).count() == 0
+
+
+def test_places_without_a_shared_run_are_not_stored(spark):
+    """Both texts use the same words but share no passage; what is stored stays near the size of the texts."""
+    rnd = random.Random(5)
+    words = [f"w{i}" for i in range(900)]
+    rows = tables(spark, {c: [rnd.choices(words, k=20_000)] for c in (1, 2)})
+
+    def stored():
+        folder = Path(shared_dir(spark).removeprefix("file:"))
+        return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    before = stored()
+    assert shared_passages_of(*rows).count() == 0
+    assert (stored() - before) / 40_000 < 15
