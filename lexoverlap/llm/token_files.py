@@ -39,6 +39,8 @@ BLOCK_IDS = 1 << 18
 CACHED_WORDS = 700_000
 LENGTHS = np.array([[(c >> s & 3) + 1 for s in (0, 2, 4, 6)] for c in range(256)], dtype=np.int64)
 
+# How byte-level vocabularies write a space.
+SPACE = "\u0120"
 # After a letter, each of these marks at a word's end is a piece of its own.
 CLOSING = b".,;:!?"
 IS_CLOSING = np.isin(np.arange(256), [*CLOSING])
@@ -84,12 +86,16 @@ class ChunkEncoder:
     puts a text's ids together. Texts with other white space or with special tokens go to the
     tokenizer whole.
 
-    ``kind`` is the type of the ids. New words are encoded in one go with a special token between them.
+    ``kind`` is the type of the ids. New words are encoded in one go. The first id of a word after a space begins with that
+    space, which tells such words apart; the others have a special token between them.
     """
 
     def __init__(self, tokenizer_json: str, kind: str):
         self.tokenizer, self.kind = tokenizer(tokenizer_json), kind
         self.between = next((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special)
+        tokens = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(tokens.values()) + 1, dtype=bool)
+        self.spaced[[i for t, i in tokens.items() if t.startswith(SPACE)]] = True
         self.known: dict[int, bytes] = {}
         self.older: dict[int, bytes] = {}
         self.closing = {c: self.ids(chr(c)).tobytes() for c in CLOSING}
@@ -100,11 +106,18 @@ class ChunkEncoder:
     def remember(self, keys: list[int], words: list[bytes], marks: list[int]) -> None:
         """Encode words, each with the white space that belongs to it, and a closing mark (0: none) after it."""
         own = dict.fromkeys(words, b"")
+        usual = [w for w in own if w[0] == 32 and w[-1] != 10]
+        others = [w for w in own if w[0] != 32 or w[-1] == 10]
         number, between = self.between
-        ids = self.ids(between.encode().join(own).decode())
-        size, data = ids.itemsize, ids.tobytes()
-        upto = [-size, *(np.flatnonzero(ids == number) * size).tolist(), len(data)]
-        own = dict(zip(own, [data[begin + size:end] for begin, end in pairwise(upto)], strict=True))
+        for group, mark in ((usual, ""), (others, between)):
+            ids = self.ids(mark.encode().join(group).decode())
+            size, data = ids.itemsize, ids.tobytes()
+            if mark:
+                upto = [-size, *(np.flatnonzero(ids == number) * size).tolist(), len(data)]
+                found = [data[begin + size:end] for begin, end in pairwise(upto)] if group else []
+            else:
+                found = [data[begin:end] for begin, end in pairwise([*(np.flatnonzero(self.spaced[ids]) * size).tolist(), len(data)])]
+            own.update(zip(group, found, strict=True))
         self.known.update(zip(keys, [own[w] + self.closing[m] if m else own[w] for w, m in zip(words, marks)]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -137,15 +150,18 @@ class ChunkEncoder:
             # Words not used for long are forgotten.
             self.known, self.older = {}, self.known
         numbers = own.tolist()
-        again = [key for key in numbers if key in self.older and key not in self.known]
-        self.known.update(zip(again, map(self.older.__getitem__, again)))
-        new = [i for i, key in enumerate(numbers) if key not in self.known]
+        if self.older:
+            again = [key for key in numbers if key in self.older and key not in self.known]
+            self.known.update(zip(again, map(self.older.__getitem__, again)))
+        each = list(map(self.known.get, numbers))
+        new = [i for i, ids in enumerate(each) if ids is None]
         if new:
             begin, end = (begins - spaced)[at[new]], (ends + broken)[at[new]]
             marks = letters[end - 1] * (IS_CLOSING[letters[end - 1]] & IS_LETTER[letters[end - 2]] & (end - begin > 1))
             places = zip(begin.tolist(), (end - (marks > 0)).tolist())
             self.remember([numbers[i] for i in new], [joined[a:b] for a, b in places], marks.tolist())
-        each = [self.known[key] for key in numbers]
+            for i in new:
+                each[i] = self.known[numbers[i]]
         sizes = np.fromiter(map(len, each), np.int64, len(each)) // int(self.kind[-1])
         lengths, starts = sizes[which], (np.cumsum(sizes) - sizes)[which]
         upto = np.cumsum(lengths)

@@ -47,6 +47,17 @@ def table(spark, rows):
                                   for i, t in rows], SCHEMA).repartition(3)
 
 
+def test_words_after_a_space_are_encoded_without_separators(monkeypatch):
+    """Random words, made up for the test, have the ids that the tokenizer gives the whole text."""
+    encoder = token_files.ChunkEncoder(tokenizer_file("byte_bpe_50k.json"), "<u2")
+    rnd, sent, ids = random.Random(6), [], encoder.ids
+    letters = "abcdefghijklmnop" * 4 + "ABC0123456789.,;!?'\"-_()#é\u0301ßя日本😀\u200b"
+    texts = [" ".join("".join(rnd.choices(letters, k=rnd.randint(1, 9))) for _ in range(40)) for _ in range(500)]
+    monkeypatch.setattr(encoder, "ids", lambda text: sent.append(text) or ids(text))
+    assert encoder.encode(texts) == [ids(t).tobytes() for t in texts]
+    assert sum(t.count(encoder.between[1]) for t in sent) < len(texts)
+
+
 def test_token_files_keep_order_and_ids(spark, rows, scratch):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     token_files.write_token_files(table(spark, rows), tokenizer_file("byte_bpe_50k.json"), f"{scratch}/files")
